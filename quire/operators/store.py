@@ -10,13 +10,38 @@ threshold while a large one falls back to a sort-merge join.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quire.session import scratch_dir
+from quire.session import scratch_dir, shuffle_partitions
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder in the checkpoint folder and read it back."""
+def materialize(df: DataFrame, name: str, spread: bool = False) -> DataFrame:
+    """Write ``df`` to a fresh folder in the checkpoint folder and read it back.
+
+    With ``spread`` the rows are first spread over the configured shuffle
+    partitions, for tables that feed CPU-heavy per-row steps: adaptive
+    execution may have coalesced a small shuffle into one partition, and a
+    single file would then feed a single task on every later read.
+    """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
+    if spread:
+        df = df.repartition(shuffle_partitions(spark))
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+# Largest row count a step result may have to be broadcast to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Used for step results whose size is bounded by the model (centroids,
+    splits, candidates), after they were written; counting a written table
+    is cheap.  Beyond the limit the join is left to Spark: a sort-merge join,
+    with adaptive execution splitting skewed partitions.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

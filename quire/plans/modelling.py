@@ -27,7 +27,7 @@ def _single_tree(d: StudyData, spec: tree.TreeSpec, restricted: bool = False):
     feats = [f for f in d.roles.model_features if not (restricted and f in d.roles.direct)]
     rows = table.select("study_id", "submission_id", F.lit(1).alias("fold"), "label",
                         tree.feature_map(table, feats).alias("feats"))
-    rows = materialize(rows, "tree-input")
+    rows = materialize(rows, "tree-input", spread=True)
     groups = rows.select("study_id").distinct()
     trees = tuning.tree_table(groups, ["study_id"], [spec.criterion], [spec.min_leaf], [0])
     nodes = materialize(tree.fit_trees(rows, trees, ["study_id"], spec.max_depth), "tree-nodes")
@@ -91,7 +91,7 @@ def tuned(d: StudyData, restricted: bool = False, grid: tuning.Grid = tuning.DEF
     feats = [f for f in d.roles.model_features if not (restricted and f in d.roles.direct)]
     folds = fold_ops.stratified_folds(table.select("submission_id", "study_id", "label"),
                                       ["study_id"], grid.k, seed)
-    rows = materialize(tuning.model_rows(table, folds, feats), "cv-input")
+    rows = materialize(tuning.model_rows(table, folds, feats), "cv-input", spread=True)
     return tuning.cross_validate_grid(rows, grid)
 
 
