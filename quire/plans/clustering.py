@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import cluster as K
@@ -161,3 +161,51 @@ def kmeans_standardized_profile(spark: SparkSession, folder: str, k: int = 3) ->
     labels = s.assignments.filter(F.col("k") == k)
     rows = labels.join(s.t.standardized.drop("study_id"), "submission_id")
     return K.standardized_profile(rows, s.t.names, ["study_id", "k"])
+
+
+# Age-group segmentation: a fixed clustering (ages 1-3, 4-5, rest) that the
+# validity scores and profiles can be checked against without k-means.
+
+def age_groups(current: DataFrame) -> Column:
+    """Cluster 1 for age bands 1-3, 2 for bands 4-5, 3 otherwise (NULL included)."""
+    band = code_of("age_band")
+    return (F.when(band.isin("1", "2", "3"), F.lit(1))
+            .when(band.isin("4", "5"), F.lit(2)).otherwise(F.lit(3)).cast("int"))
+
+
+def _age_labels(t: TraitData) -> DataFrame:
+    return t.d.current.select(F.col(t.d.layout.id_col).alias("submission_id"),
+                              F.col(t.d.layout.study_col).alias("study_id"),
+                              age_groups(t.d.current).alias("cluster"))
+
+
+def _age_points(t: TraitData) -> DataFrame:
+    return t.points.join(_age_labels(t).drop("study_id"), "submission_id")
+
+
+def age_group_calinski_harabasz(spark: SparkSession, folder: str) -> DataFrame:
+    """Variance ratio of the age-group clustering of standardised traits, per study."""
+    t = TraitData(spark, folder)
+    ch = K.calinski_harabasz(_age_points(t), len(t.names), ["study_id"])
+    return ch.select("study_id", F.col("n").cast("bigint"), F.col("k").cast("int"), "calinski_harabasz")
+
+
+def age_group_silhouette(spark: SparkSession, folder: str, max_anchors: int = 2000) -> DataFrame:
+    """Mean silhouette of the age-group clustering per study (anchor estimate when large)."""
+    t = TraitData(spark, folder)
+    sil = K.silhouette(_age_points(t), len(t.names), ["study_id"], max_anchors=max_anchors)
+    return sil.select("study_id", F.col("n").cast("bigint"), F.col("n_anchors").cast("bigint"), "silhouette")
+
+
+def age_group_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, answer rates and raw trait means of each age group of a study."""
+    t = TraitData(spark, folder)
+    rows = t.profile_rows(_age_labels(t))
+    return K.cluster_profile(rows, PROFILE_RATES, PROFILE_MEANS, ["study_id"])
+
+
+def age_group_standardized_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean standardised traits of each age group of a study."""
+    t = TraitData(spark, folder)
+    rows = _age_labels(t).join(t.standardized.drop("study_id"), "submission_id")
+    return K.standardized_profile(rows, t.names, ["study_id"])
