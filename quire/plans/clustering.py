@@ -100,11 +100,16 @@ class Segmentation:
     @cached_property
     def validity(self) -> DataFrame:
         d = len(self.t.names)
-        pts = self.t.points.join(self.assignments, ["study_id", "submission_id"])
-        ch = K.calinski_harabasz(pts, d, ["study_id", "k"])
-        sil = K.silhouette(pts, d, ["study_id", "k"], max_anchors=self.max_anchors)
-        return materialize(ch.select("study_id", "k", "calinski_harabasz").join(
-            sil.select("study_id", "k", "n", "n_anchors", "silhouette"), ["study_id", "k"]), "validity")
+        # The solution's k is a grouping key here; the scores name their own
+        # cluster count "k", so the key travels as "solution".
+        pts = (self.t.points.join(self.assignments, ["study_id", "submission_id"])
+               .withColumnRenamed("k", "solution"))
+        by = ["study_id", "solution"]
+        ch = K.calinski_harabasz(pts, d, by)
+        sil = K.silhouette(pts, d, by, max_anchors=self.max_anchors)
+        both = ch.select(*by, "calinski_harabasz").join(
+            sil.select(*by, "n", "n_anchors", "silhouette"), by)
+        return materialize(both.withColumnRenamed("solution", "k"), "validity")
 
     @cached_property
     def best_k(self) -> DataFrame:
@@ -139,12 +144,16 @@ def select_best_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Best-k cluster labels joined back to the raw answers and oriented traits."""
+    """Best-k cluster labels joined back to the raw answers and oriented traits.
+
+    Trait columns carry a ``trait_`` prefix, since a trait may share its name
+    with an answer column.
+    """
     s = Segmentation(spark, folder)
     labels = s.labels_at(s.best_k)
     cur = s.t.d.current
-    return (labels.join(cur.drop("study_id"), "submission_id")
-            .join(s.t.oriented.drop("study_id"), "submission_id"))
+    traits = s.t.oriented.select("submission_id", *[F.col(n).alias("trait_" + n) for n in s.t.names])
+    return labels.join(cur.drop("study_id"), "submission_id").join(traits, "submission_id")
 
 
 def kmeans_cluster_profile(spark: SparkSession, folder: str, k: int | None = None) -> DataFrame:

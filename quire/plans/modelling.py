@@ -171,7 +171,7 @@ def report_sections(d: StudyData, cv: tuning.CrossValidation, base: DataFrame) -
                             F.col("actual").alias("position"), F.format_string("actual %d", F.col("actual")).alias("name"),
                             F.format_string("predicted_0=%d, predicted_1=%d", "predicted_0", "predicted_1").alias("value"))
     nodes = tuning.selected_tree(cv)
-    imp = decode_importances(tree.importances(nodes, ["study_id"]), d.value_labels)
+    imp = decode_importances(tree.importances(nodes, ["study_id"], keys=[]), d.value_labels)
     imp_rows = imp.select("study_id", F.lit("importances").alias("section"),
                           F.row_number().over(Window.partitionBy("study_id").orderBy(
                               F.col("importance").desc(), "variable", "code")).alias("position"),
