@@ -12,7 +12,9 @@ from quire.spec import DEFAULT_LAYOUT, Layout, Trait
 
 def orient_scales(current: DataFrame, traits: list[Trait], layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per current row: trait = offset + sign * num(answer), no range check."""
-    cols = [(F.lit(t.offset) + F.lit(float(t.sign)) * numeric_from_code(code_of(t.variable))).alias(t.name)
+    def const(v):
+        return F.lit(None if v is None else float(v)).cast("double")
+    cols = [(const(t.offset) + const(t.sign) * numeric_from_code(code_of(t.variable))).alias(t.name)
             for t in traits]
     return current.select(F.col(layout.id_col).alias("submission_id"),
                           F.col(layout.study_col).alias("study_id"), *cols)

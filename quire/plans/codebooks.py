@@ -42,14 +42,14 @@ VALUE_LABELS_SQL = "WITH " + _q.VALUE_LABELS_CTE + " SELECT * FROM vl"
 
 VARIABLE_LABELS_SQL = """
 WITH cb AS (SELECT DISTINCT ON (study_id, row_no) * FROM codebook_rows)
-SELECT study_id, variable, coalesce(arg_min(label, row_no), '') AS label
+SELECT study_id, variable, coalesce(arg_min_null(label, row_no), '') AS label
 FROM cb WHERE variable IS NOT NULL AND variable <> '' GROUP BY ALL
 """
 
 CODEBOOK_CONFLICTS_SQL = "WITH " + _q.VALUE_LABELS_CTE + """
 SELECT study_id, variable, code, count(*) AS n_rows,
        count(DISTINCT coalesce(value_labels, chr(0) || 'null')) AS n_labels,
-       arg_max(value_labels, row_no) AS winner, min(row_no) AS first_row, max(row_no) AS last_row
+       arg_max_null(value_labels, row_no) AS winner, min(row_no) AS first_row, max(row_no) AS last_row
 FROM cbe WHERE code <> '' GROUP BY ALL
 HAVING count(DISTINCT coalesce(value_labels, chr(0) || 'null')) >= 2
 """

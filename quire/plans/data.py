@@ -44,7 +44,11 @@ class StudyData:
 
     @cached_property
     def roles(self) -> Roles:
-        return Roles.from_rows(read_roles(self.spark, self.folder))
+        """Column roles, listed in the order of the answer table's columns."""
+        position = {c: i for i, c in enumerate(self.raw.columns)}
+        rows = sorted(read_roles(self.spark, self.folder),
+                      key=lambda r: position.get(r["variable"], len(position)))
+        return Roles.from_rows(rows)
 
     @cached_property
     def current(self) -> DataFrame:

@@ -85,6 +85,6 @@ VALUE_LABELS_CTE = (
     "THEN CAST(CAST(left(trim(coalesce(value, ''), " + WS_SQL + "), length(trim(coalesce(value, ''), " + WS_SQL
     + ")) - 2) AS HUGEINT) AS VARCHAR) ELSE trim(coalesce(value, ''), " + WS_SQL + ") END) AS code "
     "FROM cb WHERE variable IS NOT NULL AND variable <> ''), "
-    "vl AS (SELECT study_id, variable, code, arg_max(value_labels, row_no) AS value_label "
+    "vl AS (SELECT study_id, variable, code, arg_max_null(value_labels, row_no) AS value_label "
     "FROM cbe WHERE code <> '' GROUP BY ALL)"
 )

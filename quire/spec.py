@@ -50,14 +50,23 @@ class Layout:
 DEFAULT_LAYOUT = Layout()
 
 
+def _opt(value, kind):
+    """``kind(value)``, or None for a missing value (which makes the trait NULL)."""
+    return None if value is None else kind(value)
+
+
 @dataclass(frozen=True)
 class Trait:
-    """An oriented scale: trait = offset + sign * value of ``variable``."""
+    """An oriented scale: trait = offset + sign * value of ``variable``.
+
+    A missing offset or sign leaves the trait NULL on every row, as the
+    arithmetic would.
+    """
 
     variable: str
     name: str
-    offset: float
-    sign: int
+    offset: float | None
+    sign: int | None
 
 
 @dataclass(frozen=True)
@@ -82,6 +91,6 @@ class Roles:
         items = tuple(r["variable"] for r in rows if r["rule_item"])
         bins = {r["variable"]: r["bin_preset"] for r in rows if r.get("bin_preset")}
         traits = tuple(
-            Trait(r["variable"], r["trait"], float(r["orient_offset"]), int(r["orient_sign"]))
+            Trait(r["variable"], r["trait"], _opt(r["orient_offset"], float), _opt(r["orient_sign"], int))
             for r in rows if r.get("trait"))
         return Roles(feature, direct, items, bins, traits)
