@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.codes import numeric_clean
 from quire.operators import metrics as M
+from quire.plans import sqltext as _q
 from quire.plans.data import StudyData
 
 SCORE_VARIABLE = "feel_p4"
@@ -68,3 +69,56 @@ def feeling_wave_summary(spark: SparkSession, folder: str) -> DataFrame:
     out = M.fold_summary(per_wave, ["study_id"], metrics)
     cols = ["study_id", "n_groups"] + [f"{m}_{s}" for m in metrics for s in ("mean", "sd")]
     return out.select(*cols)
+
+
+# Reference SQL (DuckDB) over the tables registered as views by name.
+
+_SCORED = ("WITH " + _q.CURRENT_CTE + ", " + _q.OUTCOME_CTE + ", "
+           "sv AS (SELECT study_id, wave, label, " + _q.num(_q.code("feel_p4")) + " AS v FROM lab), "
+           "sc AS (SELECT study_id, wave, label, "
+           "CASE WHEN v BETWEEN 0 AND 10 THEN v / 10.0 ELSE 0.0 END AS score FROM sv), "
+           "h AS (SELECT study_id, score, sum(label) AS pos, sum(1 - label) AS neg FROM sc GROUP BY ALL)")
+
+ROC_AUC_SQL = _SCORED + """,
+r AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY study_id ORDER BY score
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below FROM h)
+SELECT study_id, CAST(sum(pos) AS BIGINT) AS n_positive, CAST(sum(neg) AS BIGINT) AS n_negative,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (neg_below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS roc_auc
+FROM r GROUP BY study_id"""
+
+AVERAGE_PRECISION_SQL = _SCORED + """,
+r AS (SELECT *, sum(pos) OVER w AS cum_pos, sum(pos + neg) OVER w AS cum_rows,
+             sum(pos) OVER (PARTITION BY study_id) AS big_p
+      FROM h WINDOW w AS (PARTITION BY study_id ORDER BY score DESC
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT study_id, CAST(max(big_p) AS BIGINT) AS n_positive,
+       CASE WHEN max(big_p) > 0 THEN sum((pos / big_p) * (cum_pos / cum_rows)) END AS average_precision
+FROM r GROUP BY study_id"""
+
+THRESHOLD_METRICS_SQL = _SCORED + """,
+c AS (SELECT study_id, wave,
+             count(*) FILTER (WHERE score > 0.5 AND label = 1) AS tp,
+             count(*) FILTER (WHERE score > 0.5 AND label = 0) AS fp,
+             count(*) FILTER (WHERE score <= 0.5 AND label = 0) AS tn,
+             count(*) FILTER (WHERE score <= 0.5 AND label = 1) AS fn
+      FROM sc GROUP BY ALL),
+m AS (SELECT *,
+             CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS rec,
+             CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS spec FROM c)
+SELECT study_id, wave, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, CAST(tn AS BIGINT) AS tn,
+       CAST(fn AS BIGINT) AS fn,
+       CASE WHEN tp + fp + tn + fn = 0 THEN 0.0 ELSE (tp + tn) / (tp + fp + tn + fn) END AS accuracy,
+       (rec + spec) / 2 AS balanced_accuracy,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+       rec AS recall,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1
+FROM m"""
+
+CONFUSION_MATRIX_SQL = _SCORED + """,
+s AS (SELECT DISTINCT study_id FROM sc), a AS (SELECT * FROM s, (VALUES (0), (1)) t(actual))
+SELECT a.study_id, CAST(a.actual AS INTEGER) AS actual,
+       CAST(count(sc.label) FILTER (WHERE sc.score < 0.5) AS BIGINT) AS predicted_0,
+       CAST(count(sc.label) FILTER (WHERE sc.score >= 0.5) AS BIGINT) AS predicted_1
+FROM a LEFT JOIN sc ON sc.study_id = a.study_id AND sc.label = a.actual
+GROUP BY a.study_id, a.actual"""
