@@ -11,6 +11,7 @@ from quire.operators import cluster as K
 from quire.operators import traits as T
 from quire.operators.answers import code_of
 from quire.operators.store import materialize
+from quire.plans import sqltext as _q
 from quire.plans.data import StudyData
 
 # Profile of a segment: answer rates and raw trait means of the delivered survey.
@@ -218,3 +219,14 @@ def age_group_standardized_profile(spark: SparkSession, folder: str) -> DataFram
     t = TraitData(spark, folder)
     rows = _age_labels(t).join(t.standardized.drop("study_id"), "submission_id")
     return K.standardized_profile(rows, t.names, ["study_id"])
+
+
+# Reference SQL (DuckDB) over the tables registered as views by name.
+
+TRAIT_STATISTICS_SQL = ("WITH " + _q.CURRENT_CTE + ", cells AS (" + " UNION ALL ".join(
+    f"SELECT study_id, '{c}' AS variable, {_q.code(c)} AS code FROM cur" for c in _q.CODED) + """),
+t AS (SELECT c.study_id, r.trait, r.orient_offset + r.orient_sign * """ + _q.num("c.code") + """ AS v
+      FROM cells c JOIN variable_roles r ON r.variable = c.variable WHERE r.trait IS NOT NULL)
+SELECT study_id, trait, CAST(count(v) AS BIGINT) AS n, CAST(count(*) - count(v) AS BIGINT) AS n_missing,
+       avg(v) AS mean, stddev_pop(v) AS sd_pop, min(v) AS min_value, max(v) AS max_value
+FROM t GROUP BY study_id, trait""")
