@@ -230,3 +230,26 @@ t AS (SELECT c.study_id, r.trait, r.orient_offset + r.orient_sign * """ + _q.num
 SELECT study_id, trait, CAST(count(v) AS BIGINT) AS n, CAST(count(*) - count(v) AS BIGINT) AS n_missing,
        avg(v) AS mean, stddev_pop(v) AS sd_pop, min(v) AS min_value, max(v) AS max_value
 FROM t GROUP BY study_id, trait""")
+
+_AGE_GROUP = ("CASE WHEN " + _q.code("age_band") + " IN ('1', '2', '3') THEN 1 WHEN "
+              + _q.code("age_band") + " IN ('4', '5') THEN 2 ELSE 3 END")
+
+CLUSTER_PROFILE_SQL = ("WITH " + _q.CURRENT_CTE + ", cells AS (" + " UNION ALL ".join(
+    f"SELECT submission_id, '{c}' AS variable, {_q.code(c)} AS code FROM cur" for c in _q.CODED) + """),
+t AS (SELECT c.submission_id, r.trait, r.orient_offset + r.orient_sign * """ + _q.num("c.code") + """ AS v
+      FROM cells c JOIN variable_roles r ON r.variable = c.variable WHERE r.trait IS NOT NULL),
+tw AS (SELECT submission_id, """ + ", ".join(
+    f"max(v) FILTER (WHERE trait = '{m}') AS {m}" for m in PROFILE_MEANS) + """ FROM t GROUP BY submission_id),
+rows AS (SELECT submission_id, study_id, """ + _AGE_GROUP + """ AS cluster,
+         """ + _q.code("vote_choice") + " AS vc, " + _q.code("satisfaction") + " AS sat, "
+    + _q.code("protest") + """ AS pr FROM cur),
+j AS (SELECT rows.*, """ + ", ".join(f"tw.{m}" for m in PROFILE_MEANS) + """
+      FROM rows LEFT JOIN tw USING (submission_id))
+SELECT study_id, CAST(cluster AS INTEGER) AS cluster, CAST(count(*) AS BIGINT) AS n,
+       """ + _q.round_even("100.0 * count(*) / sum(count(*)) OVER (PARTITION BY study_id)", 1) + """ AS sample_pct,
+       """ + _q.round_even("100.0 * count(*) FILTER (WHERE vc = '4') / nullif(count(vc), 0)", 1) + """ AS positive_pct,
+       """ + _q.round_even("100.0 * count(*) FILTER (WHERE sat = '1') / nullif(count(*) FILTER "
+                           "(WHERE sat IN ('1', '2', '3', '4', '97')), 0)", 1) + """ AS satisfied_pct,
+       """ + _q.round_even("100.0 * count(*) FILTER (WHERE pr = '1') / nullif(count(pr), 0)", 1) + """ AS protest_pct,
+       """ + ", ".join(_q.round_even(f"avg({m})", 2) + f" AS {m}" for m in PROFILE_MEANS) + """
+FROM j GROUP BY study_id, cluster""")
