@@ -65,6 +65,11 @@ def encode_text(encoding, text: str, size: int = LONG_TEXT) -> bytes:
     return b"".join(np.asarray(ids, dtype="<u4").tobytes() for ids in parts)
 
 
+def decode_ids(encoding, ids: bytes) -> bytes:
+    """The bytes that encoded ids stand for."""
+    return encoding.decode_bytes(np.frombuffer(ids, dtype="<u4").tolist())
+
+
 def encoded(text: Column, ranks_file: str) -> Column:
     """Binary column of token ids of a text column."""
 
@@ -84,12 +89,28 @@ def decoded(ids: Column, ranks_file: str) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = load_encoding(ranks_file)
         for cells in batches:
-            yield pd.Series([encoding.decode_bytes(np.frombuffer(cell, dtype="<u4").tolist())
-                             for cell in cells], dtype=object)
+            yield pd.Series([decode_ids(encoding, cell) for cell in cells], dtype=object)
 
     return decode(ids)
 
 
+def round_trip(text: Column, ranks_file: str) -> Column:
+    """Struct column of a text's ids and of the bytes decoded from them.
+
+    One user function for both, so that each core feeds one Python worker.
+    """
+
+    @F.pandas_udf("ids binary, back binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoding = load_encoding(ranks_file)
+        for texts in batches:
+            ids = [encode_text(encoding, text) for text in texts]
+            back = [decode_ids(encoding, cell) for cell in ids]
+            yield pd.DataFrame({"ids": ids, "back": back})
+
+    return both(F.coalesce(text, F.lit("")))
+
+
 def token_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Encode every text, decode the ids again and return counts and hashes of both.
 
@@ -97,11 +118,10 @@ def token_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
     ids and ``decoded_sha256`` over the decoded bytes.  Other columns are
     ignored; repeated rows give repeated results.
     """
-    ids = docs.select("doc_id", encoded(F.col("text"), ranks_file).alias("ids"))
-    both = ids.select("doc_id", "ids", decoded(F.col("ids"), ranks_file).alias("back"))
+    both = docs.select("doc_id", round_trip(F.col("text"), ranks_file).alias("t"))
     return both.select(
-        "doc_id", F.floor(F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("back", 256).alias("decoded_sha256"))
+        "doc_id", F.floor(F.length("t.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("t.ids", 256).alias("ids_sha256"), F.sha2("t.back", 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

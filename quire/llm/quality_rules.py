@@ -29,90 +29,79 @@ RULES = (
     ("mean_word_chars", 2.5, 14.0),
     ("symbols_per_word", None, 0.3),
     ("dup_line_ratio", None, 0.4),
-    ("stop_word_ratio", 0.01, None),
+    ("n_stop_words", 2, None),
 )
 
 
-def bind(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+def words(text: Column) -> Column:
+    """Words of a text, in order."""
+    trimmed = F.btrim(text, F.lit(SPACE_CHARACTERS))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))
 
-    Column expressions have no local variables: a costly array that is used
-    inside a lambda would be built again for every element.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
 
+def line_counts(text: Column) -> Column:
+    """Lines that hold a word."""
+    return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARACTERS)) != "")
 
-def words(text: Column) -> Column:
-    """Words of a text, in order."""
-    return F.filter(F.split(text, SPACE), lambda w: w != "")
+
+def before(i: Column) -> Column:
+    """The previous index, or 0."""
+    return F.greatest(i - 1, F.lit(0))
 
 
-def repeated_words(word_list: Column) -> Column:
-    """How many words lie in a three-word window that occurs at least twice.
+def with_measures(docs: DataFrame) -> DataFrame:
+    """Count words, characters, symbols, lines and repeats of every text.
 
-    Hashes only tell whether all windows differ, in which case nothing can
-    repeat; otherwise the windows themselves are sorted with their positions
-    so that equal ones are neighbours.  A repeated window covers three words,
-    and consecutive ones overlap.
+    ``n_repeat_words`` counts the words in three-word windows that occur at
+    least twice.  Window hashes tell which texts have no repeat at all; for the
+    others the windows themselves are sorted with their positions, so equal
+    ones are neighbours.  A repeated window covers three words, less its
+    overlap with the repeated window before it.
+
+    Each step is a projection of its own: an array that a lambda looks into
+    must be a column, or it would be built again for every element.
     """
-    def hashes(w: Column) -> Column:
-        return F.transform(F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))),
-                           lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
-
-    def windows(w: Column) -> Column:
-        return F.sort_array(F.transform(
-            F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))),
-            lambda x, i: F.struct(F.concat_ws(" ", x, F.get(w, i + 1), F.get(w, i + 2)).alias("t"),
-                                  i.alias("i"))))
-
-    def positions(s: Column) -> Column:
-        return F.sort_array(F.transform(
-            F.filter(s, lambda x, j: (x["t"] == F.get(s, j + 1)["t"])
-                     | ((j > 0) & (x["t"] == F.get(s, F.greatest(j - 1, F.lit(0)))["t"]))),
-            lambda x: x["i"]))
-
-    def covered(p: Column) -> Column:
-        return F.aggregate(
-            F.transform(p, lambda x, j: F.when(j == 0, 3).otherwise(
-                F.least(x - F.get(p, F.greatest(j - 1, F.lit(0))), F.lit(3)))),
-            F.lit(0), lambda total, x: total + x)
-
-    def count(w: Column) -> Column:
-        all_differ = bind(hashes(w), lambda h: F.size(F.array_distinct(h)) == F.size(h))
-        return F.when(all_differ, 0).otherwise(bind(windows(w), lambda s: bind(positions(s), covered)))
-
-    return bind(word_list, count)
-
-
-def measures(text: Column) -> dict[str, Column]:
-    """The counts that the rules are made of, as expressions over one text column."""
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACE_CHARACTERS, "")) > 0)
-    stop = F.array(*[F.lit(w) for w in STOP_WORDS])
-    return {
-        "n_words": F.size(words(text)),
-        "word_chars": F.length(F.translate(text, SPACE_CHARACTERS, "")),
-        "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
-        "n_lines": F.size(lines),
-        "n_dup_lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
-        "n_repeat_words": repeated_words(words(text)),
-        "n_stop_words": F.size(F.filter(words(F.lower(text)), lambda w: F.array_contains(stop, w))),
-    }
+    starts = F.slice("w", 1, F.greatest(F.size("w") - 2, F.lit(0)))
+    steps = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    steps = steps.select(
+        "doc_id", words(F.col("text")).alias("w"), line_counts(F.col("text")).alias("lines"),
+        F.length(F.translate("text", SPACE_CHARACTERS, "")).alias("word_chars"),
+        (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).alias("n_symbols"))
+    counts = ["doc_id", "word_chars", "n_symbols", "n_words", "n_lines", "n_dup_lines", "n_stop_words"]
+    steps = steps.select(
+        "doc_id", "w", "word_chars", "n_symbols", F.size("w").alias("n_words"), F.size("lines").alias("n_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
+        F.size(F.array_intersect("w", F.array(*[F.lit(s) for s in STOP_WORDS]))).alias("n_stop_words"),
+        F.transform(starts, lambda x, i: F.xxhash64(x, F.get("w", i + 1), F.get("w", i + 2))).alias("hashes"))
+    steps = steps.select(*counts, F.when(
+        F.size(F.array_distinct("hashes")) < F.size("hashes"),
+        F.sort_array(F.transform(starts, lambda x, i: F.struct(
+            F.concat_ws(" ", x, F.get("w", i + 1), F.get("w", i + 2)).alias("window"), i.alias("at"))))).alias("s"))
+    steps = steps.select(*counts, F.sort_array(F.transform(
+        F.filter("s", lambda x, j: (x["window"] == F.get("s", j + 1)["window"])
+                 | ((j > 0) & (x["window"] == F.get("s", before(j))["window"]))),
+        lambda x: x["at"])).alias("repeats"))
+    covered = F.aggregate(
+        F.transform("repeats", lambda x, j: F.when(j == 0, 3).otherwise(
+            F.least(x - F.get("repeats", before(j)), F.lit(3)))),
+        F.lit(0), lambda total, x: total + x)
+    return steps.select(*counts, F.coalesce(covered, F.lit(0)).alias("n_repeat_words"))
 
 
 def verdict(rules=RULES) -> Column:
-    """True where every ratio lies within its bounds."""
-    ratios = {
+    """True where every measure lies within its bounds."""
+    measures = {
         "mean_word_chars": F.col("word_chars") / F.col("n_words"),
         "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
         "dup_line_ratio": F.col("n_dup_lines") / F.col("n_lines"),
-        "stop_word_ratio": F.col("n_stop_words") / F.col("n_words"),
+        "n_stop_words": F.col("n_stop_words"),
     }
     passed = F.lit(True)
     for name, low, high in rules:
         if low is not None:
-            passed = passed & (ratios[name] >= low)
+            passed = passed & (measures[name] >= low)
         if high is not None:
-            passed = passed & (ratios[name] <= high)
+            passed = passed & (measures[name] <= high)
     return passed
 
 
@@ -123,12 +112,11 @@ def apply_rules(docs: DataFrame, rules=RULES) -> DataFrame:
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (under
     fifty words, or over half of the words repeated) and ``kept``.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    counted = docs.select("doc_id", *[c.cast("long").alias(n) for n, c in measures(text).items()])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                          failed.alias("base_failed"),
-                          F.when(failed, False).otherwise(F.coalesce(verdict(rules), F.lit(False))).alias("kept"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return with_measures(docs).select(
+        "doc_id", *[F.col(c).cast("long").alias(c) for c in counts], failed.alias("base_failed"),
+        F.when(failed, False).otherwise(F.coalesce(verdict(rules), F.lit(False))).alias("kept"))
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
