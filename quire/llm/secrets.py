@@ -33,6 +33,8 @@ MASK = "[secret]"
 TRAINING_DOCUMENTS = 500
 RANDOM_STRINGS = 5_000
 MIN_WORD = 6
+#: Weight, in samples, of a character's overall frequency in its transition rates.
+BACK_OFF = 10
 #: Natural-log likelihood ratio from which a run counts as random.
 MIN_RATIO = 12.0
 
@@ -60,8 +62,8 @@ def training_strings(docs: DataFrame, max_docs: int = TRAINING_DOCUMENTS) -> Dat
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair, random against ordinary.
 
-    Pair counts start at one.  The result has one number per pair of key
-    characters, whatever the number of samples.
+    The result has one number per pair of key characters, whatever the number
+    of samples.
     """
     n = F.length("string")
     pairs = (samples.filter(n >= 2)
@@ -69,14 +71,22 @@ def train_ratios(samples: DataFrame) -> list[float]:
                  F.sequence(F.lit(1), n - 1), lambda i: pair_index(F.substr("string", i, F.lit(2))))).alias("pair"))
              .filter(F.col("pair").between(0, WIDTH * WIDTH - 1))
              .groupBy("is_random", "pair").count())
-    counts = {kind: [1.0] * (WIDTH * WIDTH) for kind in (True, False)}
+    counts = {kind: [0] * (WIDTH * WIDTH) for kind in (True, False)}
     for row in pairs.collect():  # at most two rows per character pair
-        counts[row["is_random"]][row["pair"]] += row["count"]
-    rates = {}
-    for kind, cells in counts.items():
-        rows = [sum(cells[i * WIDTH:(i + 1) * WIDTH]) for i in range(WIDTH)]
-        rates[kind] = [log(c / rows[i // WIDTH]) for i, c in enumerate(cells)]
-    return [a - b for a, b in zip(rates[True], rates[False])]
+        counts[row["is_random"]][row["pair"]] = row["count"]
+    random, ordinary = transition_rates(counts[True]), transition_rates(counts[False])
+    return [log(a / b) for a, b in zip(random, ordinary)]
+
+
+def transition_rates(counts: list[int]) -> list[float]:
+    """Probability of each second character after each first one.
+
+    Rare first characters lean on how common the second one is overall.
+    """
+    total = sum(counts)
+    overall = [(sum(counts[c::WIDTH]) + 1) / (total + WIDTH) for c in range(WIDTH)]
+    after = [sum(counts[r * WIDTH:(r + 1) * WIDTH]) for r in range(WIDTH)]
+    return [(n + BACK_OFF * overall[i % WIDTH]) / (after[i // WIDTH] + BACK_OFF) for i, n in enumerate(counts)]
 
 
 def pair_index(pair: Column) -> Column:
