@@ -20,6 +20,7 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quire.operators.store import materialize
 from quire.sources.tables import read_table
 
 #: Characters in one block.
@@ -64,12 +65,6 @@ def tempered_weights(volumes: DataFrame, exponent: float = 0.5, period: int = PE
         "source", F.greatest(F.lit(1), F.round(power / F.col("total") * period)).cast("int").alias("weight"))
 
 
-def source_volumes(docs: DataFrame) -> DataFrame:
-    """Characters and documents of each source."""
-    return docs.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("volume"),
-                                      F.count(F.lit(1)).alias("n_docs"))
-
-
 def mix(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Give every document its place in the mixture.
 
@@ -80,16 +75,17 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BL
     ``rank`` (order inside the block).
     """
     spark = docs.sparkSession
-    sized = docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
-                        F.xxhash64("doc_id").alias("rank"))
-    volumes = source_volumes(docs)
+    sized = materialize(docs.select(
+        "doc_id", F.col("source").cast("string").alias("source"),
+        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), F.xxhash64("doc_id").alias("rank")), "sizes")
+    volumes = sized.groupBy("source").agg(F.sum("n_chars").alias("volume"))
     rows = (weights if weights is not None else tempered_weights(volumes)).orderBy("source").collect()  # one per source
     period = max(1, sum(r["weight"] for r in rows))
     slots = spark.createDataFrame(
         [(rows[i]["source"], block, slot, rows[i]["weight"]) for i, block, slot in pattern([r["weight"] for r in rows])],
         "source string, turn int, first_slot long, weight int")
 
-    largest = docs.groupBy("source").count().agg(F.max("count")).first()[0] or 0
+    largest = sized.groupBy("source").count().agg(F.max("count")).first()[0] or 0
     buckets = max(1, largest // BUCKET_DOCS)
     sized = sized.withColumn("bucket", F.pmod(F.shiftrightunsigned("rank", 16), F.lit(buckets)))
     by_bucket = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

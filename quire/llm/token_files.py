@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -36,10 +37,15 @@ from quire.session import scratch_dir, shuffle_partitions
 from quire.sources.tables import read_table
 
 END_ID = 2
+CACHED_PIECES = 1_000_000
+
+#: Latin letters and numbers, on whose case and class every Unicode version agrees.
+LATIN = [chr(c) for c in (*range(0x21, 0x7F), *range(0xA1, 0x250))]
+LETTERS = "".join(c for c in LATIN if unicodedata.category(c)[0] == "L")
+NUMBERS = "".join(c for c in LATIN if unicodedata.category(c)[0] == "N")
+PLAIN = re.compile(r"[ \t\n\r\x0b\x0c\x21-\x7e\xa1-ɏ]*")
+PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^ \t\n\r\x0b\x0c{LETTERS}{NUMBERS}]+")
 CHUNK = re.compile(r"[^ \t\n\r\x0b\x0c]+")
-#: Characters of which Python's case and letter tables agree with any tokenizer's.
-PLAIN = re.compile(r"[\x21-\x7e\xa1-ɏ]+")
-CACHED_CHUNKS = 400_000
 
 
 def default_tokenizer() -> str:
@@ -52,45 +58,40 @@ def id_type(vocabulary_size: int) -> str:
     return "<u2" if vocabulary_size <= 1 << 16 else "<u4"
 
 
-class ChunkIds(dict):
-    """Encoded ids by white-space separated chunk, filled on first use.
+class PieceIds(dict):
+    """Encoded ids by piece of text, filled on first use.
 
-    The tokenizer lower-cases, drops white space and never joins across it, so
-    a text's ids are the ids of its chunks.  Corpora repeat their words: most
-    chunks are looked up, not encoded.
+    The tokenizer lower-cases, drops white space and encodes words, digits and
+    runs of other signs on their own, so a text's ids are the ids of these
+    pieces.  Corpora repeat their words: most pieces are looked up, not encoded.
+    Stretches with characters beyond Latin go through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_file: str):
-        import regex
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.dtype = id_type(self.tokenizer.get_vocab_size())
-        self.pieces = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+        self.model = self.tokenizer.model
         self.byte_names = byte_names()
-        self.piece_ids: dict[str, list[int]] = {}
 
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= CACHED_CHUNKS:
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= CACHED_PIECES:
             self.clear()
-            self.piece_ids.clear()
-        if PLAIN.fullmatch(chunk):
-            ids = [i for piece in self.pieces.findall(chunk.lower()) for i in self.ids_of_piece(piece)]
-        else:
-            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        self[chunk] = encoded = np.array(ids, dtype=self.dtype).tobytes()
-        return encoded
-
-    def ids_of_piece(self, piece: str) -> list[int]:
-        ids = self.piece_ids.get(piece)
-        if ids is None:
-            named = piece.encode().decode("latin-1").translate(self.byte_names)
-            ids = self.piece_ids[piece] = [token.id for token in self.tokenizer.model.tokenize(named)]
+        named = piece.encode().decode("latin-1").translate(self.byte_names)
+        self[piece] = ids = self.packed([token.id for token in self.model.tokenize(named)])
         return ids
 
+    def packed(self, ids: list[int]) -> bytes:
+        return np.array(ids, dtype=self.dtype).tobytes()
+
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, CHUNK.findall(text)))
+        if PLAIN.fullmatch(text):
+            return b"".join(map(self.__getitem__, PIECE.findall(text.lower())))
+        return b"".join(self.encode(chunk) if PLAIN.fullmatch(chunk) else
+                        self.packed(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+                        for chunk in CHUNK.findall(text))
 
 
 def byte_names() -> dict[int, str]:
@@ -104,9 +105,9 @@ def byte_names() -> dict[int, str]:
 
 
 @lru_cache(maxsize=2)
-def chunk_ids(tokenizer_file: str) -> ChunkIds:
+def piece_ids(tokenizer_file: str) -> PieceIds:
     """One cache per tokenizer and Python worker."""
-    return ChunkIds(tokenizer_file)
+    return PieceIds(tokenizer_file)
 
 
 def encoded(text: Column, tokenizer_file: str, end_id: int = END_ID) -> Column:
@@ -114,7 +115,7 @@ def encoded(text: Column, tokenizer_file: str, end_id: int = END_ID) -> Column:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        cache = chunk_ids(tokenizer_file)
+        cache = piece_ids(tokenizer_file)
         end = np.array([end_id], dtype=cache.dtype).tobytes()
         for texts in batches:
             yield pd.Series([cache.encode(text) + end for text in texts], dtype=object)
