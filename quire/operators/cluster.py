@@ -4,151 +4,199 @@ Points are rows of standardised traits.  A trait that is NULL throughout a
 study is treated as 0 there, which is the same as dropping it, since it then
 adds nothing to any distance.
 
-* ``kmeans`` runs Lloyd iterations for every (group, k, restart) at once:
-  each iteration joins the points with one small row of centroids per
-  solution, assigns each point in-row, and averages per cluster with
-  partial aggregation.  Centroids are written to the checkpoint folder
-  every iteration.
-* ``calinski_harabasz`` is exact from per-cluster aggregates and a second
-  pass over the points.
-* ``silhouette`` sums distances from anchor rows to every point.  Up to
-  ``max_anchors`` rows per group every row is an anchor and the score is
-  exact; above it a seeded hash sample of anchors is used and reported.
+* ``kmeans`` runs every (group, k, restart) at once until no centre moves.
+  Each pass hands the centres to the tasks, which assign their points in
+  vectorised blocks and return sums per cluster; Spark adds these up.
+* ``calinski_harabasz`` needs one aggregation over the points.
+* ``silhouette`` sums distances from anchor rows to every point.  In groups of
+  up to ``max_anchors`` rows every row is an anchor and the score is exact;
+  larger groups use a seeded hash sample of about that many, and report it.
+
+What the driver holds - centres, start points, anchors - is bounded by the
+number of groups times a parameter, never by the rows of a group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.codes import round_half_even, share_pct
-from quire.operators.store import materialize, small_side
+from quire.operators.store import materialize
 
 
 def _dims(names: list[str]) -> list[Column]:
     return [F.coalesce(F.col(n), F.lit(0.0)) for n in names]
 
 
-def points(standardized: DataFrame, names: list[str], by: list[str] = ("study_id",)) -> DataFrame:
-    """(by..., submission_id, x0..x{d-1}) with NULL traits as 0."""
-    return standardized.select(*by, "submission_id",
+def points(standardized: DataFrame, names: list[str], by: list[str] = ("study_id",),
+           keep: list[str] = ()) -> DataFrame:
+    """(by..., submission_id, keep..., x0..x{d-1}) with NULL traits as 0."""
+    return standardized.select(*by, "submission_id", *keep,
                                *[c.alias(f"x{i}") for i, c in enumerate(_dims(names))])
 
 
+def _hash_sample(pts: DataFrame, by: list[str], size: int, seed: int) -> DataFrame:
+    """About ``size`` rows of each group, all rows of smaller groups; no sort."""
+    counts = materialize(pts.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")), "group-sizes")
+    place = F.pmod(F.xxhash64(F.lit(seed), F.col("submission_id")), F.lit(1 << 40)) / float(1 << 40)
+    return pts.join(counts, by).filter((F.col("_n") <= size) | (place < F.lit(float(size)) / F.col("_n"))).drop("_n")
+
+
 # ------------------------------------------------------------------ validity
 
 def calinski_harabasz(pts: DataFrame, d: int, by: list[str] = ("study_id",),
                       cluster: str = "cluster") -> DataFrame:
     """Variance ratio per group: (B / (k - 1)) / (W / (n - k)), 1 dp.
 
-    1.0 when W is 0; NULL when k < 2 or n <= k.
+    1.0 when W is 0; NULL when k < 2 or n <= k.  Both variances come from
+    counts, sums and squares per cluster.
     """
     by = list(by)
     xs = [f"x{i}" for i in range(d)]
-    per = pts.groupBy(*by, cluster).agg(F.count(F.lit(1)).alias("_nc"),
-                                        *[F.avg(x).alias("_m" + x) for x in xs])
-    overall = pts.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), *[F.avg(x).alias("_g" + x) for x in xs])
-    within = (pts.join(per, by + [cluster])
-              .select(*by, sum(((F.col(x) - F.col("_m" + x)) ** 2 for x in xs), F.lit(0.0)).alias("_w"))
-              .groupBy(*by).agg(F.sum("_w").alias("W")))
-    between = (per.join(overall, by)
-               .select(*by, (F.col("_nc") * sum(((F.col("_m" + x) - F.col("_g" + x)) ** 2 for x in xs),
-                                                 F.lit(0.0))).alias("_b"))
-               .groupBy(*by).agg(F.sum("_b").alias("B"), F.count(F.lit(1)).alias("k")))
-    j = between.join(within, by).join(overall.select(*by, "_n"), by)
-    k, n = F.col("k"), F.col("_n")
+    squares = sum((F.col(x) * F.col(x) for x in xs), F.lit(0.0))
+    per = pts.groupBy(*by, cluster).agg(F.count(F.lit(1)).alias("_n"), F.sum(squares).alias("_q"),
+                                        *[F.sum(x).alias(x) for x in xs])
+    total = per.groupBy(*by).agg(
+        F.sum("_n").alias("n"), F.count(F.lit(1)).alias("k"), F.sum("_q").alias("_q"),
+        F.sum(sum((F.col(x) ** 2 for x in xs), F.lit(0.0)) / F.col("_n")).alias("_between"),
+        *[F.sum(x).alias(x) for x in xs])
+    k, n = F.col("k"), F.col("n")
+    within = F.col("_q") - F.col("_between")
+    between = F.col("_between") - sum((F.col(x) ** 2 for x in xs), F.lit(0.0)) / n
     score = (F.when((k < 2) | (n <= k), F.lit(None).cast("double"))
-             .when(F.col("W") == 0, F.lit(1.0))
-             .otherwise((F.col("B") / (k - 1)) / (F.col("W") / (n - k))))
-    return j.select(*by, n.cast("bigint").alias("n"), k.cast("int").alias("k"),
-                    round_half_even(score, 1).alias("calinski_harabasz"))
+             .when(within <= 1e-12 * F.col("_q"), F.lit(1.0))
+             .otherwise((between / (k - 1)) / (within / (n - k))))
+    return total.select(*by, n.cast("bigint").alias("n"), k.cast("int").alias("k"),
+                        round_half_even(score, 1).alias("calinski_harabasz"))
+
+
+def _square_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances between the rows of two matrices."""
+    sizes = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1)
+    squares = sizes - 2 * (a @ b.T)
+    return np.where(squares > 1e-13 * sizes, squares, 0.0)
 
 
 def silhouette(pts: DataFrame, d: int, by: list[str] = ("study_id",), cluster: str = "cluster",
-               max_anchors: int = 2000, seed: int = 8410) -> DataFrame:
+               max_anchors: int = 1000, seed: int = 1) -> DataFrame:
     """Mean Euclidean silhouette per group, with the number of anchors used.
 
-    Anchors are the rows with the smallest seeded hashes, at most
-    ``max_anchors`` per group, so the broadcast side is bounded by
-    groups x max_anchors whatever the table size.  Every row is an anchor in
-    groups of at most ``max_anchors`` rows, which makes the result exact.
+    Each task adds up the distances of its points to every anchor, so only
+    sums per anchor and cluster are shuffled.
     """
     by = list(by)
     xs = [f"x{i}" for i in range(d)]
-    h = F.xxhash64(F.lit(seed), F.col("submission_id"))
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(h, "submission_id"))
-    anchors = materialize(
-        pts.withColumn("_r", rank).filter(F.col("_r") <= max_anchors).select(
-            *by, F.col("submission_id").alias("_aid"), F.col(cluster).alias("_ac"),
-            *[F.col(x).alias("_a" + x) for x in xs]), "silhouette-anchors")
-    dist = F.sqrt(sum(((F.col(x) - F.col("_a" + x)) ** 2 for x in xs), F.lit(0.0)))
-    pairs = pts.select(*by, cluster, *xs).join(small_side(anchors), by)
-    sums = pairs.groupBy(*by, "_aid", "_ac", cluster).agg(
-        F.sum(dist).alias("_s"), F.count(F.lit(1)).alias("_c"))
-    own = F.col(cluster) == F.col("_ac")
-    per_anchor = sums.groupBy(*by, "_aid", "_ac").agg(
-        F.max(F.when(own, F.col("_c"))).alias("_nown"),
-        F.max(F.when(own, F.col("_s"))).alias("_sown"),
+    anchors = {key if isinstance(key, tuple) else (key,): (rows[cluster].to_numpy(), rows[xs].to_numpy(float))
+               for key, rows in _hash_sample(pts.select(*by, "submission_id", cluster, *xs), by, max_anchors, seed)
+               .toPandas().groupby(by)}
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple, list] = {}
+        for batch in batches:
+            for key, rows in batch.groupby([*by, cluster]):
+                key = tuple(int(k) for k in key)
+                to = anchors.get(key[:-1])
+                if to is None:
+                    continue
+                held = sums.setdefault(key, [np.zeros(len(to[0])), 0])
+                held[0] += np.sqrt(_square_distances(rows[xs].to_numpy(float), to[1])).sum(axis=0)
+                held[1] += len(rows)
+        for key, (total, count) in sums.items():
+            yield pd.DataFrame({**dict(zip([*by, "_cluster"], key)), "_anchor": np.arange(len(total)),
+                                "_own": anchors[key[:-1]][0] == key[-1], "_s": total, "_c": count})
+
+    keys = ", ".join(f"{c} long" for c in by)
+    sums = pts.select(*by, cluster, *xs).mapInPandas(
+        add_up, f"{keys}, _cluster long, _anchor long, _own boolean, _s double, _c long").groupBy(
+        *by, "_anchor", "_cluster", "_own").agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c"))
+    own = F.col("_own")
+    per_anchor = sums.groupBy(*by, "_anchor").agg(
+        F.max(F.when(own, F.col("_c"))).alias("_nown"), F.max(F.when(own, F.col("_s"))).alias("_sown"),
         F.min(F.when(~own, F.col("_s") / F.col("_c"))).alias("b"),
-        F.count_distinct(cluster).alias("_k"))
-    a = F.col("_sown") / (F.col("_nown") - 1)
-    b = F.col("b")
-    s = (F.when(F.col("_nown") <= 1, F.lit(0.0))
-         .when((a == 0) & (b == 0), F.lit(0.0))
-         .otherwise((b - a) / F.greatest(a, b)))
-    scored = per_anchor.select(*by, "_k", s.alias("_s"))
-    n = pts.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.count_distinct(cluster).alias("_kk"))
-    agg = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("n_anchors"), F.avg("_s").alias("_mean"))
-    j = n.join(agg, by, "left")
-    return j.select(*by, F.col("n").cast("bigint"), F.coalesce("n_anchors", F.lit(0)).cast("bigint").alias("n_anchors"),
-                    F.when(F.col("_kk") >= 2, F.col("_mean")).alias("silhouette"))
+        F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_k"))
+    a, b = F.try_divide(F.col("_sown"), F.col("_nown") - 1), F.col("b")
+    s = (F.when((F.col("_nown") <= 1) | ((a == 0) & (b == 0)), F.lit(0.0)).otherwise((b - a) / F.greatest(a, b)))
+    return per_anchor.groupBy(*by).agg(
+        F.max("_n").cast("bigint").alias("n"), F.count(F.lit(1)).cast("bigint").alias("n_anchors"),
+        F.when(F.max("_k") >= 2, F.avg(s)).alias("silhouette"))
 
 
 # ------------------------------------------------------------------ k-means
 
 @dataclass(frozen=True)
 class KMeansSpec:
+    """``restarts`` runs per k from different starts; ``pool`` rows per group to start from."""
+
     ks: tuple[int, ...] = (2, 3, 4, 5, 6)
-    restarts: int = 4
-    max_iter: int = 20
+    restarts: int = 10
+    pool: int = 500
     tol: float = 1e-9
-    seed: int = 8410
+    seed: int = 1
 
 
-def _assign(pts: DataFrame, cents: DataFrame, by: list[str], d: int, kmax: int) -> DataFrame:
-    """Nearest centroid of each point for each (k, restart) solution, in-row.
+def spread_starts(pool: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """``k`` different rows, each drawn in proportion to its squared distance from those before."""
+    chosen = [pool[rng.integers(len(pool))]]
+    while len(chosen) < k:
+        nearest = _square_distances(pool, np.array(chosen)).min(axis=1)
+        chosen.append(pool[rng.choice(len(pool), p=nearest / nearest.sum())])
+    return np.array(chosen)
 
-    Centroids travel as one ARRAY<ARRAY<DOUBLE>> column per solution, which
-    keeps the row narrow enough for whole-stage code generation; squared
-    distances are computed in one projection and the argmin in the next.
-    """
-    xs = [f"x{i}" for i in range(d)]
-    joined = pts.join(small_side(cents), by)
-    dist_cols = []
-    for j in range(kmax):
-        c = F.get(F.col("cent"), j)
-        dj = sum(((F.col(xs[i]) - F.get(c, i)) ** 2 for i in range(d)), F.lit(0.0))
-        dist_cols.append(F.when(F.lit(j) < F.col("k"), dj).alias(f"_d{j}"))
-    dists = joined.select(*by, "k", "restart", "submission_id", *xs, *dist_cols)
-    with_best = dists.withColumn("_d2", F.least(*[F.col(f"_d{j}") for j in range(kmax)]))
-    idx = F.lit(None).cast("int")
-    for j in reversed(range(kmax)):
-        idx = F.when(F.col(f"_d{j}") == F.col("_d2"), F.lit(j)).otherwise(idx)
-    return with_best.select(*by, "k", "restart", "submission_id", *xs, idx.alias("cluster"), "_d2")
 
+def settled_starts(pool: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Spread starts, moved until they settle on the pool alone; few passes over all rows then remain."""
+    centres = spread_starts(pool, k, rng)
+    while True:
+        label = _square_distances(pool, centres).argmin(axis=1)
+        after = np.array([pool[label == i].mean(axis=0) if (label == i).any() else centres[i] for i in range(k)])
+        if np.abs(after - centres).max() <= 1e-9:
+            return after
+        centres = after
 
-def _centres(per: DataFrame, by: list[str]) -> DataFrame:
-    """(by, k, restart, cluster, m ARRAY) -> one row per solution with a cluster -> centre map."""
-    return per.groupBy(*by, "k", "restart").agg(
-        F.map_from_entries(F.collect_list(F.struct("cluster", "m"))).alias("_mm"))
 
+def _cluster_sums(pts: DataFrame, by: list[str], xs: list[str], centres: dict[tuple, np.ndarray]) -> pd.DataFrame:
+    """Size, coordinate sums and inertia of every cluster when points join their nearest centre.
 
-def _max_abs_diff(a: Column, b: Column) -> Column:
-    inner = F.zip_with(a, b, lambda u, v: F.aggregate(
-        F.zip_with(u, v, lambda x, y: F.abs(x - y)), F.lit(0.0), lambda acc, e: F.greatest(acc, e)))
-    return F.aggregate(inner, F.lit(0.0), lambda acc, e: F.greatest(acc, e))
+    ``centres`` maps (group..., k, restart) to a matrix of centres.
+    """
+    runs: dict[tuple, list] = {}
+    for key, matrix in centres.items():
+        runs.setdefault(key[:-2], []).append((key[-2:], matrix))
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for group, rows in batch.groupby(by):
+                group = tuple(int(g) for g in group)
+                own = runs.get(group)
+                if own is None:
+                    continue
+                x = rows[xs].to_numpy(float)
+                distances = _square_distances(x, np.concatenate([matrix for _, matrix in own]))
+                values, at = np.column_stack([np.ones(len(x)), x]), 0
+                for run, matrix in own:
+                    part = distances[:, at:at + len(matrix)]
+                    at += len(matrix)
+                    label = part.argmin(axis=1)
+                    member = (label[:, None] == np.arange(len(matrix))).astype(float)
+                    found = np.column_stack([member.T @ values, (member * part).sum(axis=0)])
+                    key = (*group, *run)
+                    sums[key] = sums[key] + found if key in sums else found
+        if sums:
+            keys = np.array([(*key, i) for key, found in sums.items() for i in range(len(found))])
+            yield pd.DataFrame(np.column_stack([keys, np.concatenate(list(sums.values()))]), columns=columns)
+
+    columns = [*by, "k", "restart", "cluster", "n", *xs, "inertia"]
+    # Keys travel as doubles beside the sums; group ids beyond 2**53 would need a column of their own.
+    summed = pts.mapInPandas(add_up, ", ".join(f"{c} double" for c in columns)).groupBy(
+        *by, "k", "restart", "cluster").agg(*[F.sum(c).alias(c) for c in ["n", *xs, "inertia"]])
+    return summed.toPandas()  # one row per cluster of a run
 
 
 def kmeans(pts: DataFrame, d: int, spec: KMeansSpec = KMeansSpec(),
@@ -157,53 +205,60 @@ def kmeans(pts: DataFrame, d: int, spec: KMeansSpec = KMeansSpec(),
 
     Returns (assignments, solutions): assignments (by..., k, submission_id,
     cluster) with clusters numbered 1..k by size (largest first, then by
-    centroid), and solutions (by..., k, restart, inertia) of the kept runs.
-    Starts are ``k`` distinct rows chosen by a seeded hash per restart; the
-    window keeps only the first k per solution before its shuffle.
+    centre), and solutions (by..., k, restart, inertia) of the kept runs.
+    Every run goes on until no centre moves by more than ``spec.tol``.  A
+    cluster left without points keeps its centre.  Groups with fewer than k
+    different start points have no solution for that k.
     """
-    by = list(by)
-    kmax = max(spec.ks)
+    by, spark = list(by), pts.sparkSession
     xs = [f"x{i}" for i in range(d)]
-    pts = materialize(pts, "kmeans-points", spread=True)
-    sol = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(r).alias("restart"))
-                    for k in spec.ks for r in range(spec.restarts)])
-    seeds = pts.select(*by, "submission_id", *xs, F.inline(sol))
-    h = F.xxhash64(F.lit(spec.seed), F.col("k"), F.col("restart"), F.col("submission_id"))
-    ranked = seeds.withColumn("_j", F.row_number().over(
-        Window.partitionBy(*by, "k", "restart").orderBy(h, "submission_id")) - 1)
-    start = ranked.filter(F.col("_j") < F.col("k")).select(
-        *by, "k", "restart", F.col("_j").alias("cluster"), F.array(*xs).alias("m"))
-    cents = materialize(_centres(start, by).select(
-        *by, "k", "restart",
-        F.transform(F.sequence(F.lit(0), F.col("k") - 1), lambda j: F.element_at("_mm", j)).alias("cent")),
-        "kmeans-start")
-    for _ in range(spec.max_iter):
-        assigned = _assign(pts, cents, by, d, kmax)
-        per = assigned.groupBy(*by, "k", "restart", "cluster").agg(
-            F.array(*[F.avg(x) for x in xs]).alias("m"))
-        new = _centres(per, by)
-        # A cluster left without points keeps its previous centre.
-        merged = new.join(cents.withColumnRenamed("cent", "_old"), by + ["k", "restart"]).select(
-            *by, "k", "restart",
-            F.transform("_old", lambda c, j: F.coalesce(F.element_at("_mm", j), c)).alias("cent"), "_old")
-        merged = materialize(merged.withColumn("_shift", _max_abs_diff(F.col("cent"), F.col("_old")))
-                             .drop("_old"), "kmeans-step")
-        shift = merged.agg(F.max("_shift")).first()[0]
-        cents = merged.drop("_shift")
-        if shift is None or shift <= spec.tol:
-            break
-    final = materialize(_assign(pts, cents, by, d, kmax), "kmeans-assign")
-    inertia = final.groupBy(*by, "k", "restart").agg(F.sum("_d2").alias("inertia"))
-    keep = inertia.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*by, "k").orderBy("inertia", "restart"))).filter(F.col("_r") == 1).drop("_r")
-    chosen = final.join(keep.select(*by, "k", "restart"), by + ["k", "restart"])
-    sizes = chosen.groupBy(*by, "k", "cluster").agg(
-        F.count(F.lit(1)).alias("_size"), F.array(*[F.avg(x) for x in xs]).alias("_m"))
-    order = Window.partitionBy(*by, "k").orderBy(F.col("_size").desc(), F.col("_m"))
-    relabel = sizes.select(*by, "k", "cluster", F.row_number().over(order).alias("_new"))
-    assignments = chosen.join(relabel, by + ["k", "cluster"]).select(
-        *by, "k", "submission_id", F.col("_new").cast("int").alias("cluster"))
-    return assignments, keep
+    pts = materialize(pts.select(*by, "submission_id", *xs), "kmeans-points", spread=True)
+    rng = np.random.default_rng(spec.seed)
+    centres: dict[tuple, np.ndarray] = {}
+    pools = _hash_sample(pts, by, spec.pool, spec.seed).orderBy(*by, "submission_id").toPandas()
+    for group, rows in pools.groupby(by):
+        pool = rows[xs].to_numpy(float)
+        centres |= {(*map(int, group), k, r): settled_starts(pool, k, rng)
+                    for k in spec.ks if len(np.unique(pool, axis=0)) >= k for r in range(spec.restarts)}
+    inertia, sizes, moving = {}, {}, dict(centres)
+    while moving:
+        sums = _cluster_sums(pts, by, xs, moving)
+        moved = {}
+        for key, rows in sums.groupby([*by, "k", "restart"]):
+            key = tuple(int(v) for v in key)
+            after, at = centres[key].copy(), rows["cluster"].to_numpy(int)
+            n = rows["n"].to_numpy()
+            after[at[n > 0]] = (rows[xs].to_numpy() / np.maximum(n, 1)[:, None])[n > 0]
+            sizes[key] = np.zeros(len(after))
+            sizes[key][at] = n
+            inertia[key] = float(rows["inertia"].sum())
+            if np.abs(after - centres[key]).max() > spec.tol:
+                moved[key] = after
+            centres[key] = after
+        moving = moved
+
+    best: dict[tuple, tuple] = {}
+    for key in sorted(inertia):
+        if key[:-1] not in best or inertia[key] < inertia[best[key[:-1]]]:
+            best[key[:-1]] = key
+    ordered: dict[tuple, list] = {}
+    for solution, key in best.items():
+        order = sorted(range(len(centres[key])), key=lambda i: (-sizes[key][i], centres[key][i].tolist()))
+        ordered.setdefault(solution[:-1], []).append((solution[-1], centres[key][order]))
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for group, rows in batch.groupby(by):
+                group = tuple(int(g) for g in group)
+                for k, matrix in ordered.get(group, ()):
+                    nearest = _square_distances(rows[xs].to_numpy(float), matrix).argmin(axis=1)
+                    yield pd.DataFrame({**dict(zip(by, group)), "k": k, "submission_id": rows["submission_id"],
+                                        "cluster": nearest + 1})
+
+    keys = ", ".join(f"{c} long" for c in by)
+    solutions = spark.createDataFrame([(*key, inertia[key]) for key in best.values()],
+                                      f"{keys}, k int, restart int, inertia double")
+    return pts.mapInPandas(assign, f"{keys}, k int, submission_id long, cluster int"), solutions
 
 
 def select_best_k(validity: DataFrame, by: list[str] = ("study_id",)) -> DataFrame:

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.codes import clean_cell
+from quire.operators.ingest import latest_per_key
 from quire.spec import DEFAULT_LAYOUT, Layout
 
-UNKNOWN_VARIABLE = "unknown_variable"
-UNKNOWN_SUBMISSION = "unknown_or_superseded_submission"
-
 
 def editable_columns(columns: list[str], layout: Layout = DEFAULT_LAYOUT) -> list[str]:
     """Answer columns an edit may name: first coded question to the last cell."""
@@ -52,14 +50,20 @@ def apply_edits(current: DataFrame, edits: DataFrame,
     return joined.select(*cols)
 
 
-def ignored_edits(current: DataFrame, edits: DataFrame,
-                  layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """Edits that cannot apply, one row per (edit, reason)."""
-    names = editable_columns(current.columns, layout)
-    ids = current.select(F.col(layout.id_col).alias("_sid"), F.lit(True).alias("_current"))
-    tagged = edits.join(ids, edits["submission_id"] == ids["_sid"], "left")
-    reasons = F.array_compact(F.array(
-        F.when(~F.col("variable").isin(*names), F.lit(UNKNOWN_VARIABLE)),
-        F.when(F.col("_current").isNull(), F.lit(UNKNOWN_SUBMISSION))))
-    return tagged.select("edit_id", "submission_id", "variable", "new_value", "edited_at",
-                         F.explode(reasons).alias("reason"))
+def ignored_edits(raw: DataFrame, edits: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Edits that cannot apply, one row per (edit, problem).
+
+    An edit names an unknown variable, or a submission that was never
+    delivered or has been superseded by a later one.
+    """
+    names = editable_columns(raw.columns, layout)
+    delivered = raw.select(F.col(layout.id_col).alias("_sid")).distinct()
+    current = latest_per_key(raw, layout).select(F.col(layout.id_col).alias("_cid"))
+    tagged = (edits.join(delivered, edits["submission_id"] == delivered["_sid"], "left")
+              .join(current, edits["submission_id"] == current["_cid"], "left"))
+    problems = F.array_compact(F.array(
+        F.when(~F.coalesce(F.col("variable").isin(*names), F.lit(False)), F.lit("unknown_variable")),
+        F.when(F.col("_sid").isNull(), F.lit("unknown_submission")).when(
+            F.col("_cid").isNull(), F.lit("superseded_submission"))))
+    return tagged.select("edit_id", F.explode(problems).alias("problem"), "submission_id", "variable",
+                         "new_value", "editor", "edited_at")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.codes import clean_cell
-from quire.session import shuffle_partitions
 from quire.spec import DEFAULT_LAYOUT, Layout
 
 LATE_AFTER_MICROS = 7 * 24 * 3600 * 1_000_000
@@ -28,11 +27,7 @@ def latest_per_key(raw: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame
     """
     order = Window.partitionBy(*layout.key).orderBy(
         F.col(layout.submitted_col).desc(), F.col(layout.id_col).desc())
-    # The explicit hash partitioning is the window's own exchange; stating the
-    # count keeps the downstream per-row work spread even when the delivery
-    # arrives as a few large files.
-    spread = raw.repartition(shuffle_partitions(raw.sparkSession), *layout.key)
-    return (spread.withColumn("_rank", F.row_number().over(order))
+    return (raw.withColumn("_rank", F.row_number().over(order))
             .filter(F.col("_rank") == 1).drop("_rank"))
 
 
@@ -65,7 +60,7 @@ def submission_failures(raw: DataFrame, studies: DataFrame,
     wave, sub, rec = F.col(s.wave_col), F.col(s.submitted_col), F.col(s.received_col)
     checks = [
         ("unknown_study", ~known),
-        ("bad_wave", known & ((wave < 1) | (wave > F.col("n_waves")))),
+        ("bad_wave", (wave < 1) | (wave > F.col("n_waves"))),
         ("outside_field", known & ((sub < F.col("field_start")) | (sub > F.col("field_end")))),
         ("received_before_submitted", rec < sub),
     ]

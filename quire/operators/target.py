@@ -14,13 +14,13 @@ def target_columns(studies: DataFrame, current: DataFrame,
                    layout: Layout = DEFAULT_LAYOUT) -> list[str]:
     """The answer columns that some study names as its outcome.
 
-    Read from the register (one row per study), so the list is bounded by
-    the distinct target names, never by the answers.
+    Only names of answer columns are collected, so the list is bounded by the
+    width of the table.  The layout's own target is always among them.
     """
-    names = [r[0] for r in studies.select("target_variable").distinct().limit(10_000).collect()]
     coded = layout.code_columns(current.columns)
-    chosen = [c for c in coded if c in names]
-    return chosen or [layout.target]
+    named = studies.select("target_variable").filter(F.col("target_variable").isin(coded)).distinct().collect()
+    names = {layout.target, *(r[0] for r in named)}
+    return [c for c in coded if c in names]
 
 
 def target_code(targets: list[str]) -> Column:
@@ -41,13 +41,16 @@ def with_outcome(current: DataFrame, studies: DataFrame,
     """Current rows with ``target_code``, ``labelled``, ``label`` and ``flag_mismatch``.
 
     The register has one row per study; Spark broadcasts it under the size
-    threshold.  ``label`` is NULL on unlabelled rows; sentinel codes are
+    threshold.  Studies missing from it use the layout's target and positive
+    code.  ``label`` is NULL on unlabelled rows; sentinel codes are
     labelled negatives.  ``flag_mismatch`` compares the stored flag with the
     recomputed positive, a NULL side counting as false.
     """
-    register = studies.select(F.col("study_id").alias("_study"), "target_variable",
-                              F.col("positive_code").alias("_positive"))
-    joined = current.join(register, current[layout.study_col] == register["_study"], "left")
+    register = studies.select(F.col("study_id").alias("_study"), F.col("target_variable").alias("_target"),
+                              F.col("positive_code").alias("_code"))
+    joined = (current.join(register, current[layout.study_col] == register["_study"], "left")
+              .withColumn("target_variable", F.coalesce("_target", F.lit(layout.target)))
+              .withColumn("_positive", F.coalesce("_code", F.lit(layout.positive))))
     code = target_code(target_columns(studies, current, layout))
     positive = F.coalesce(code == F.col("_positive"), F.lit(False))
     flag_true = F.coalesce(F.col(layout.flag) == F.lit(layout.flag_true), F.lit(False))

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.codes import numeric_from_code
 from quire.operators.answers import code_of
+from quire.operators.store import materialize
 from quire.spec import DEFAULT_LAYOUT, Layout, Trait
 
 
-def orient_scales(current: DataFrame, traits: list[Trait], layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """One row per current row: trait = offset + sign * num(answer), no range check."""
+def orient_scales(current: DataFrame, traits: list[Trait], layout: Layout = DEFAULT_LAYOUT,
+                  keep: list[Column] = ()) -> DataFrame:
+    """One row per current row: trait = offset + sign * num(answer), no range check.
+
+    ``keep`` adds other columns of the same row, which later steps carry along.
+    """
     def const(v):
         return F.lit(None if v is None else float(v)).cast("double")
     cols = [(const(t.offset) + const(t.sign) * numeric_from_code(code_of(t.variable))).alias(t.name)
             for t in traits]
     return current.select(F.col(layout.id_col).alias("submission_id"),
-                          F.col(layout.study_col).alias("study_id"), *cols)
+                          F.col(layout.study_col).alias("study_id"), *cols, *keep)
 
 
 def _long(wide: DataFrame, names: list[str]) -> DataFrame:
@@ -47,10 +52,11 @@ def study_medians(oriented: DataFrame, names: list[str]) -> DataFrame:
 
 def impute_median(oriented: DataFrame, names: list[str]) -> DataFrame:
     """Replace NULL traits by the study median; traits with no value stay NULL."""
-    med = study_medians(oriented, names)
+    # One row per study, written first: its true size tells Spark to broadcast it.
+    med = materialize(study_medians(oriented, names), "medians")
     j = oriented.join(med, "study_id", "left")
-    return j.select("submission_id", "study_id",
-                    *[F.coalesce(F.col(n), F.col("_m_" + n)).alias(n) for n in names])
+    return j.select(*[F.coalesce(F.col(c), F.col("_m_" + c)).alias(c) if c in names else F.col(c)
+                      for c in oriented.columns])
 
 
 def approx_medians(oriented: DataFrame, names: list[str], accuracy: int = 10_000) -> DataFrame:
@@ -67,12 +73,15 @@ def approx_medians(oriented: DataFrame, names: list[str], accuracy: int = 10_000
 
 def standardize(imputed: DataFrame, names: list[str]) -> DataFrame:
     """Z-score each trait within its study (population SD); SD 0 gives 0, NULL stays NULL."""
-    stats = imputed.groupBy("study_id").agg(
-        *[F.avg(n).alias("_mu_" + n) for n in names], *[F.stddev_pop(n).alias("_sd_" + n) for n in names])
+    stats = materialize(imputed.groupBy("study_id").agg(
+        *[F.avg(n).alias("_mu_" + n) for n in names], *[F.stddev_pop(n).alias("_sd_" + n) for n in names]), "spreads")
     j = imputed.join(stats, "study_id", "left")
     cols = []
-    for n in names:
+    for n in imputed.columns:
+        if n not in names:
+            cols.append(F.col(n))
+            continue
         x, mu, sd = F.col(n), F.col("_mu_" + n), F.col("_sd_" + n)
         cols.append(F.when(x.isNull(), F.lit(None).cast("double"))
                     .when(sd == 0, F.lit(0.0)).otherwise((x - mu) / sd).alias(n))
-    return j.select("submission_id", "study_id", *cols)
+    return j.select(*cols)

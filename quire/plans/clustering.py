@@ -24,15 +24,19 @@ PROFILE_MEANS = ["political_interest", "news_days", "pro_equality", "warming_ser
 
 
 class TraitData:
-    """Oriented, imputed and standardised traits of one folder's current rows."""
+    """Oriented, imputed and standardised traits of one folder's current rows.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``keep`` names further columns of the current rows that all three carry.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keep: list[Column] = ()):
         self.d = StudyData(spark, folder)
+        self.keep = list(keep)
         self.names = [t.name for t in self.d.roles.traits]
 
     @cached_property
     def oriented(self) -> DataFrame:
-        return T.orient_scales(self.d.current, list(self.d.roles.traits), self.d.layout)
+        return T.orient_scales(self.d.current, list(self.d.roles.traits), self.d.layout, self.keep)
 
     @cached_property
     def imputed(self) -> DataFrame:
@@ -84,7 +88,7 @@ class Segmentation:
     """k-means for k = 2..6 per study with validity scores, computed once."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: K.KMeansSpec = K.KMeansSpec(),
-                 max_anchors: int = 2000):
+                 max_anchors: int = 1000):
         self.t = TraitData(spark, folder)
         self.spec = spec
         self.max_anchors = max_anchors
@@ -157,68 +161,66 @@ def attach_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return labels.join(cur.drop("study_id"), "submission_id").join(traits, "submission_id")
 
 
-def kmeans_cluster_profile(spark: SparkSession, folder: str, k: int | None = None) -> DataFrame:
-    """Profile of the best-k (or a fixed k) segmentation of each study."""
-    s = Segmentation(spark, folder)
-    ks = s.best_k if k is None else s.validity.filter(F.col("k") == k)
-    rows = s.t.profile_rows(s.labels_at(ks))
-    return K.cluster_profile(rows, PROFILE_RATES, PROFILE_MEANS, ["study_id", "k"])
+def three_clusters(spark: SparkSession, folder: str) -> Segmentation:
+    """The three-cluster solution of each study only."""
+    return Segmentation(spark, folder, K.KMeansSpec(ks=(3,)))
 
 
-def kmeans_standardized_profile(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
-    """Mean standardised traits per cluster of the k-cluster solution."""
-    s = Segmentation(spark, folder)
-    labels = s.assignments.filter(F.col("k") == k)
-    rows = labels.join(s.t.standardized.drop("study_id"), "submission_id")
-    return K.standardized_profile(rows, s.t.names, ["study_id", "k"])
+def kmeans_cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, answer rates and raw trait means of the three k-means clusters of each study."""
+    s = three_clusters(spark, folder)
+    return K.cluster_profile(s.t.profile_rows(s.assignments), PROFILE_RATES, PROFILE_MEANS)
+
+
+def kmeans_standardized_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean standardised traits of the three k-means clusters of each study."""
+    s = three_clusters(spark, folder)
+    rows = s.assignments.join(s.t.standardized.drop("study_id"), "submission_id")
+    return K.standardized_profile(rows, s.t.names)
 
 
 # Age-group segmentation: a fixed clustering (ages 1-3, 4-5, rest) that the
 # validity scores and profiles can be checked against without k-means.
 
-def age_groups(current: DataFrame) -> Column:
+def age_groups() -> Column:
     """Cluster 1 for age bands 1-3, 2 for bands 4-5, 3 otherwise (NULL included)."""
     band = code_of("age_band")
     return (F.when(band.isin("1", "2", "3"), F.lit(1))
             .when(band.isin("4", "5"), F.lit(2)).otherwise(F.lit(3)).cast("int"))
 
 
-def _age_labels(t: TraitData) -> DataFrame:
-    return t.d.current.select(F.col(t.d.layout.id_col).alias("submission_id"),
-                              F.col(t.d.layout.study_col).alias("study_id"),
-                              age_groups(t.d.current).alias("cluster"))
+def _age_traits(spark: SparkSession, folder: str) -> TraitData:
+    """Traits with the age group of the same row as ``cluster``."""
+    return TraitData(spark, folder, [age_groups().alias("cluster")])
 
 
 def _age_points(t: TraitData) -> DataFrame:
-    return t.points.join(_age_labels(t).drop("study_id"), "submission_id")
+    return K.points(t.standardized, t.names, keep=["cluster"])
 
 
 def age_group_calinski_harabasz(spark: SparkSession, folder: str) -> DataFrame:
     """Variance ratio of the age-group clustering of standardised traits, per study."""
-    t = TraitData(spark, folder)
-    ch = K.calinski_harabasz(_age_points(t), len(t.names), ["study_id"])
-    return ch.select("study_id", F.col("n").cast("bigint"), F.col("k").cast("int"), "calinski_harabasz")
+    t = _age_traits(spark, folder)
+    return K.calinski_harabasz(_age_points(t), len(t.names))
 
 
-def age_group_silhouette(spark: SparkSession, folder: str, max_anchors: int = 2000) -> DataFrame:
+def age_group_silhouette(spark: SparkSession, folder: str, max_anchors: int = 1000) -> DataFrame:
     """Mean silhouette of the age-group clustering per study (anchor estimate when large)."""
-    t = TraitData(spark, folder)
-    sil = K.silhouette(_age_points(t), len(t.names), ["study_id"], max_anchors=max_anchors)
-    return sil.select("study_id", F.col("n").cast("bigint"), F.col("n_anchors").cast("bigint"), "silhouette")
+    t = _age_traits(spark, folder)
+    return K.silhouette(_age_points(t), len(t.names), max_anchors=max_anchors)
 
 
 def age_group_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Size, answer rates and raw trait means of each age group of a study."""
-    t = TraitData(spark, folder)
-    rows = t.profile_rows(_age_labels(t))
-    return K.cluster_profile(rows, PROFILE_RATES, PROFILE_MEANS, ["study_id"])
+    rates = [code_of(r.variable).alias(r.variable) for r in PROFILE_RATES]
+    t = TraitData(spark, folder, [age_groups().alias("cluster"), *rates])
+    return K.cluster_profile(t.oriented, PROFILE_RATES, PROFILE_MEANS)
 
 
 def age_group_standardized_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean standardised traits of each age group of a study."""
-    t = TraitData(spark, folder)
-    rows = _age_labels(t).join(t.standardized.drop("study_id"), "submission_id")
-    return K.standardized_profile(rows, t.names, ["study_id"])
+    t = _age_traits(spark, folder)
+    return K.standardized_profile(t.standardized, t.names)
 
 
 # Reference SQL (DuckDB) over the tables registered as views by name.

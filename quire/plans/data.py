@@ -15,12 +15,14 @@ from quire.spec import DEFAULT_LAYOUT, Layout, Roles
 class StudyData:
     """Lazy views over ``<folder>/{responses,studies,variable_roles,codebook_rows,answer_edits}``.
 
-    Nothing is computed until an action runs; each property only builds a
-    plan, so a job pays for the columns and rows it actually uses.
+    Each property only builds a plan, so a job pays for the columns and rows
+    it actually uses.  Jobs that start from the current table many times ask
+    for ``write_current``: it is then cleaned once and written to the shared
+    checkpoint folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT,
-                 apply_edits: bool = False, write_current: bool = True):
+                 apply_edits: bool = False, write_current: bool = False):
         self.spark = spark
         self.folder = folder
         self.layout = layout
@@ -56,9 +58,6 @@ class StudyData:
         if self.apply_edits:
             cur = edits.apply_edits(cur, self.table("answer_edits"), self.layout)
         if self.write_current:
-            # Every later view starts from the current table: write it once to
-            # the shared checkpoint folder so that jobs re-read cleaned cells
-            # instead of re-planning and re-running the clean-up.
             cur = materialize(cur, "current")
         return cur
 

@@ -32,10 +32,10 @@ def apply_answer_edits(spark: SparkSession, folder: str) -> DataFrame:
     return edits.apply_edits(d.current, d.table("answer_edits"), d.layout)
 
 
-def ignored_answer_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Edits that cannot apply, with the reason (unknown variable or submission)."""
+def ignored_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Edits that cannot apply, with the problem: unknown variable, unknown or superseded submission."""
     d = StudyData(spark, folder)
-    return edits.ignored_edits(d.current, d.table("answer_edits"), d.layout)
+    return edits.ignored_edits(d.raw, d.table("answer_edits"), d.layout)
 
 
 # Reference SQL (DuckDB) over the tables registered as views by name.
@@ -47,7 +47,7 @@ WITH r AS (SELECT DISTINCT submission_id, study_id, wave, submitted_at, received
 j AS (SELECT r.*, s.study_id AS sid, s.n_waves, s.field_start, s.field_end
       FROM r LEFT JOIN studies s ON r.study_id = s.study_id)
 SELECT submission_id, study_id, 'unknown_study' AS reason FROM j WHERE sid IS NULL
-UNION SELECT submission_id, study_id, 'bad_wave' FROM j WHERE sid IS NOT NULL AND (wave < 1 OR wave > n_waves)
+UNION SELECT submission_id, study_id, 'bad_wave' FROM j WHERE wave < 1 OR wave > n_waves
 UNION SELECT submission_id, study_id, 'outside_field' FROM j
   WHERE sid IS NOT NULL AND (submitted_at < field_start OR submitted_at > field_end)
 UNION SELECT submission_id, study_id, 'received_before_submitted' FROM j WHERE received_at < submitted_at

@@ -6,9 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-STUDY_TABLES = ("responses", "studies", "variable_roles", "codebook_rows", "answer_edits")
-
-
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` inside ``folder`` (``<folder>/<name>.parquet``)."""
     return os.path.join(folder, name + ".parquet")
@@ -27,5 +24,4 @@ def read_roles(spark: SparkSession, folder: str) -> list[dict]:
     bin or orient) and is therefore read on the driver.
     """
     roles = read_table(spark, folder, "variable_roles")
-    rows = roles.limit(10_000).collect()
-    return [r.asDict() for r in rows]
+    return [r.asDict() for r in roles.collect()]

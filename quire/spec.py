@@ -29,6 +29,7 @@ class Layout:
     first_code: str = "vote_choice"
     last_code: str = "contact_rep"
     target: str = "vote_choice"
+    positive: str = "4"
     flag: str = "vote_flag"
     flag_true: str = "1"
 
