@@ -9,11 +9,12 @@ threshold while a large one falls back to a sort-merge join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from quire.session import scratch_dir, shuffle_partitions
 
+_MADE: list[str] = []
+
 
 def materialize(df: DataFrame, name: str, spread: bool = False) -> DataFrame:
     """Write ``df`` to a fresh folder in the checkpoint folder and read it back.
@@ -28,20 +29,24 @@ def materialize(df: DataFrame, name: str, spread: bool = False) -> DataFrame:
     if spread:
         df = df.repartition(shuffle_partitions(spark))
     df.write.mode("errorifexists").parquet(path)
+    _MADE.append(path)
     return spark.read.parquet(path)
 
 
-# Largest row count a step result may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+def tables_made() -> int:
+    """How many tables ``materialize`` has written in this process."""
+    return len(_MADE)
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def remove_tables(spark: SparkSession, since: int, keep_last: bool = True) -> None:
+    """Remove tables written after the first ``since``, the very last one excepted.
 
-    Used for step results whose size is bounded by the model (centroids,
-    splits, candidates), after they were written; counting a written table
-    is cheap.  Beyond the limit the join is left to Spark: a sort-merge join,
-    with adaptive execution splitting skewed partitions.
+    For jobs that have read them for the last time; only folders that this
+    process made are ever removed.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    end = len(_MADE) - 1 if keep_last else len(_MADE)
+    for i in range(since, end):
+        if _MADE[i]:
+            path = spark._jvm.org.apache.hadoop.fs.Path(_MADE[i])
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            _MADE[i] = ""
