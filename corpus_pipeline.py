@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import byte_tokens, mixing, near_duplicates, quality_model, secrets
-from quire.operators.store import materialize
+from quire.operators.store import materialize, remove_tables, tables_made
 from quire.sources.tables import read_table
 
 
@@ -68,8 +68,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents in ``folder``."""
-    docs = read_table(spark, folder, "documents")
+    """Apply all stages to the documents in ``folder``.
+
+    What a stage wrote on its way is removed once its result is there.
+    """
+    docs, before = read_table(spark, folder, "documents"), tables_made()
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+        remove_tables(spark, before)
     return docs
