@@ -11,7 +11,7 @@ from quire.operators import metrics, target, tree, tuning
 from quire.operators.store import materialize
 from quire.plans.data import StudyData
 
-SEED = 8410
+SEED = 1
 DEFAULT_TREE = tree.TreeSpec("gini", 3, 20)
 
 
