@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Words per shingle of the near-duplicate contract, symbols per signature.
+#: Words per shingle, symbols per signature.
 WORDS, SYMBOLS = 4, 32
 CHUNK = 4  # symbols per chunk
 
