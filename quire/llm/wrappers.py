@@ -3,8 +3,9 @@
 A page is read as a stream of structural tags and texts.  Aligning the streams
 of a host's pages, one after another, gives a regular expression without
 alternatives: tags and texts in order, where parts that some pages lack are
-optional, and parts that follow themselves are repeated.  A text that is the
-same on all pages belongs to the template; the others are slots.
+optional, and parts that follow themselves are repeated.  A text that stands in
+the same part on all pages that have the part belongs to the template, also as
+one line of a repeated part; all other texts fill slots.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ import html
 import re
 from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
+from functools import lru_cache
+
+import numpy as np
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -38,6 +42,8 @@ ASIDE_WORDS = frozenset(
 
 #: Longest run of tokens that is recognised as repeating itself.
 MAX_UNIT = 12
+#: Different pages that must share a text before it counts as template text.
+MIN_PAGES = 5
 
 
 @dataclass(frozen=True)
@@ -51,17 +57,26 @@ class Text:
 
 @dataclass(frozen=True)
 class Item:
-    """One token of a wrapper; ``low`` and ``high`` bound the hashes of its texts."""
+    """One token of a wrapper.
+
+    ``shared`` has the hashes of the texts that all pages with this token have
+    here.  ``seen`` tells up to ``MIN_PAGES`` different pages with it apart.
+    """
 
     token: str
-    low: int = 0
-    high: int = 0
+    shared: frozenset[int] = frozenset()
+    seen: frozenset[int] = frozenset()
     optional: bool = False
     repeated: bool = False
 
     @property
     def fixed(self) -> bool:
-        return self.token == "#" and self.low == self.high and not self.repeated
+        return bool(self.shared) and not self.repeated
+
+    @property
+    def template(self) -> frozenset[int]:
+        """Texts that enough different pages share."""
+        return self.shared if len(self.seen) >= MIN_PAGES else frozenset()
 
 
 def opens_aside(name: str, attributes: str, in_main: bool) -> bool:
@@ -141,14 +156,19 @@ def fold_repeats(tokens: list[str]) -> tuple[list[str], list[bool], list[int]]:
     return out, repeated, places
 
 
-def page_items(tokens: list[str], hashes: list[int]) -> list[Item]:
+def page_items(tokens: list[str], hashes: list[int], seen: frozenset[int] = frozenset()) -> list[Item]:
     """The wrapper of a single page; ``hashes`` has one number per text."""
     folded, repeated, places = fold_repeats(tokens)
-    seen: dict[int, tuple[int, int]] = {}
+    shared: dict[int, set[int]] = {}
     for place, value in zip(places, hashes):
-        low, high = seen.get(place, (value, value))
-        seen[place] = min(low, value), max(high, value)
-    return [Item(token, *seen.get(i, (0, 0)), repeated=mark) for i, (token, mark) in enumerate(zip(folded, repeated))]
+        shared.setdefault(place, set()).add(value)
+    return [Item(token, frozenset(shared.get(i, ())), seen, repeated=mark)
+            for i, (token, mark) in enumerate(zip(folded, repeated))]
+
+
+def few(seen: frozenset[int]) -> frozenset[int]:
+    """The smallest ``MIN_PAGES`` numbers."""
+    return seen if len(seen) <= MIN_PAGES else frozenset(sorted(seen)[:MIN_PAGES])
 
 
 def aligned(wrapper: list[Item], page: list[Item]) -> list[Item]:
@@ -157,26 +177,51 @@ def aligned(wrapper: list[Item], page: list[Item]) -> list[Item]:
     steps = SequenceMatcher(None, [i.token for i in wrapper], [i.token for i in page], autojunk=False).get_opcodes()
     for step, a, b, c, d in steps:
         if step == "equal":
-            merged += [Item(x.token, min(x.low, y.low), max(x.high, y.high), x.optional or y.optional,
+            merged += [Item(x.token, x.shared & y.shared, few(x.seen | y.seen), x.optional or y.optional,
                             x.repeated or y.repeated) for x, y in zip(wrapper[a:b], page[c:d])]
         else:
             merged += [replace(i, optional=True) for i in wrapper[a:b] + page[c:d]]
     return merged
 
 
-def template_texts(wrapper: list[str], fixed: list[bool], tokens: list[str]) -> list[bool]:
-    """For each text of a page, whether the wrapper has it as fixed template text."""
+@lru_cache(maxsize=1_000)
+def parts_of(wrapper: tuple[str, ...], optional: tuple[bool, ...], page: tuple[str, ...]) -> list[int]:
+    """For each token of a folded page, its place in the wrapper, or -1.
+
+    As many tokens as possible find a place; among such readings, the one that
+    passes over the fewest parts that are not optional is taken.
+    """
+    codes = {token: i for i, token in enumerate(dict.fromkeys(wrapper + page))}
+    tokens, gain = np.array([codes[t] for t in page], dtype=np.int64), len(wrapper) + 1
+    best, taken, left = np.zeros(len(page) + 1, dtype=np.int64), [], []
+    for token, free in zip(wrapper, optional):
+        take = np.r_[-1 << 40, np.where(tokens == codes[token], best[:-1] + gain, -1 << 40)]
+        best = np.maximum.accumulate(np.maximum(best - (not free), take))
+        taken.append(np.packbits(take == best))
+        left.append(np.packbits(np.r_[False, best[1:] == best[:-1]]))
+    found, i, j = [-1] * len(page), len(wrapper) - 1, len(page)
+    while i >= 0 and j > 0:
+        byte, bit = j >> 3, 7 - (j & 7)
+        if taken[i][byte] >> bit & 1:
+            i, j = i - 1, j - 1
+            found[j] = i + 1
+        elif left[i][byte] >> bit & 1:
+            j -= 1
+        else:
+            i -= 1
+    return found
+
+
+def template_texts(wrapper: tuple[str, ...], optional: tuple[bool, ...], template: dict[int, set[int]],
+                   tokens: list[str], hashes: list[int]) -> list[bool]:
+    """For each text of a page, whether it is template text of the part of the wrapper that it stands in."""
     folded, _, places = fold_repeats(tokens)
-    known = [False] * len(folded)
-    for a, b, size in SequenceMatcher(None, wrapper, folded, autojunk=False).get_matching_blocks():
-        known[b:b + size] = fixed[a:a + size]
-    return [known[place] for place in places]
+    parts = parts_of(wrapper, optional, tuple(folded))
+    return [value in template.get(parts[place], ()) for place, value in zip(places, hashes)]
 
 
 def main_text(texts: list[Text], template: list[bool]) -> str:
-    """The article: blocks of the main part, or of the whole page less template text if it has none."""
-    if any(t.in_main and not t.aside for t in texts):
-        blocks = [t.text for t in texts if t.in_main and not t.aside]
-    else:
-        blocks = [t.text for t, fixed in zip(texts, template) if not t.aside and not fixed]
-    return "\n\n".join(blocks)
+    """The article: what fills the slots of the main part, or of the whole page if it has none."""
+    has_main = any(t.in_main and not t.aside for t in texts)
+    return "\n\n".join(t.text for t, fixed in zip(texts, template)
+                       if not t.aside and not fixed and (t.in_main or not has_main))

@@ -40,3 +40,15 @@ def test_wrappers_find_repeats_and_optional_parts():
     assert [i.repeated for i in merged[1:4]] == [True] * 3
     assert [i.optional for i in merged] == [False] * 5 + [True] * 3 + [False] * 3
     assert merged[9].fixed and not merged[2].fixed
+
+
+def test_template_text_inside_the_article_is_left_out(spark):
+    page = ("<article><h1>Head {0}</h1><p>Share this story</p><p>First {0}</p><p>Second {0}</p>{1}"
+            "<div>All rights reserved</div></article>")
+    rows = [(i, f"http://c.example/{i}", page.format(i, "<h2>Only here</h2>" if i == 3 else "")) for i in range(8)]
+    rows += [(20 + i, f"http://copies.example/{i}", page.format(0, "")) for i in range(8)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r["page_id"]: r["text"] for r in page_text.extract_text(table, page_text.host_wrappers(table)).collect()}
+    assert texts[2] == "Head 2\n\nFirst 2\n\nSecond 2"
+    assert texts[3] == "Head 3\n\nFirst 3\n\nSecond 3\n\nOnly here"
+    assert "First 0" in texts[20] and "Head 0" in texts[20]  # copies of one page have no template to tell
