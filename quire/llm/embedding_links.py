@@ -2,8 +2,9 @@
 
 Reference points (pivots) are drawn from the vectors.  Each vector is described
 by its nearest pivots in order, and every pivot keeps an inverted list of the
-vectors that name it.  Vectors that share enough pivots are candidates, and
-their cosine, in double precision, decides.
+vectors that name it.  Vectors that share a pivot are candidates, and their
+cosine, in double precision, decides.  The more pivots there are, the more of
+them each vector names, so that close vectors keep meeting as a table grows.
 
 Equal vectors are merged first, so copies cost nothing.  Lists are compared
 block by block inside the tasks; pairs are counted there and only the links
@@ -28,8 +29,8 @@ from quire.session import shuffle_partitions
 from quire.sources.tables import read_table
 
 MIN_COSINE = 0.9
-#: Pivots named by each vector, and how many of them a pair must share.
-NAMED, SHARED = 6, 2
+#: Pivots named by each vector, at least; one more for each doubling of the pivots beyond 256.
+NAMED = 6
 #: Vectors per pivot, about; pivots at most, as every task holds them all.
 LIST_LENGTH, MAX_PIVOTS = 200, 20_000
 #: Vectors of one list that a task compares at once; longer lists are dealt out as pairs of blocks.
@@ -77,6 +78,11 @@ def choose_pivots(vectors: DataFrame) -> dict[int, tuple[int, np.ndarray]]:
     return pivots
 
 
+def names_for(n_pivots: int) -> int:
+    """How many of ``n_pivots`` pivots each vector names."""
+    return min(n_pivots, NAMED + max(0, (n_pivots - 1).bit_length() - 8))
+
+
 def name_pivots(vectors: DataFrame, pivots: dict[int, tuple[int, np.ndarray]]) -> DataFrame:
     """Add ``named``: the nearest pivots of each vector, nearest first."""
 
@@ -88,7 +94,7 @@ def name_pivots(vectors: DataFrame, pivots: dict[int, tuple[int, np.ndarray]]) -
             first, points = pivots[width]
             place = np.flatnonzero(widths == width)
             closeness = unit_rows(cells.iloc[place]) @ points.T
-            n = min(NAMED, len(points))
+            n = names_for(len(points))
             top = np.argpartition(-closeness, n - 1, axis=1)[:, :n]
             order = np.take_along_axis(-closeness, top, axis=1).argsort(axis=1, kind="stable")
             out[place] = list((np.take_along_axis(top, order, axis=1) + first).astype(np.int32))
@@ -113,10 +119,12 @@ def inverted_lists(described: DataFrame) -> DataFrame:
             .drop("other", "blocks"))
 
 
-def shared_pivots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many pivots each pair of rows shares, and the smallest of them."""
-    common = (left[:, :, None] == right[:, None, :]).any(axis=2)
-    return common.sum(axis=1), np.where(common, left, np.iinfo(np.int32).max).min(axis=1)
+def first_shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest pivot that each pair of rows shares."""
+    first = np.full(len(left), np.iinfo(np.int32).max)
+    for pivot in left.T:
+        first = np.where((right == pivot[:, None]).any(axis=1), np.minimum(first, pivot), first)
+    return first
 
 
 def smallest_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -149,8 +157,7 @@ def cell_links(rows: pd.DataFrame) -> pd.DataFrame:
         i, j = part[i], right[j]
         if low == high:
             i, j = i[i < j], j[i < j]
-        shared, owner = shared_pivots(names[i], names[j])
-        counted = (shared >= min(SHARED, names.shape[1])) & (owner == pivot)
+        counted = first_shared(names[i], names[j]) == pivot
         found.append((i[counted], j[counted]))
     i, j = (np.concatenate(side) for side in zip(*found))
     links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from quire.llm import embedding_links, near_duplicates
@@ -88,6 +89,18 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
     assert embedding_links.near_vectors(table.limit(0)).count() == 0
 
 
+def test_close_vectors_meet_among_thousands_of_pivots(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "LIST_LENGTH", 4)
+    rng = np.random.default_rng(5)
+    one, side = rng.normal(size=(2, 8_000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    side -= (side * one).sum(axis=1, keepdims=True) * one
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    other = 0.901 * one + np.sqrt(1 - 0.901 ** 2) * side
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(16_000), "embedding": [*one, *other]}))
+    assert embedding_links.near_vectors(table).filter("n_links > 0").count() >= 0.99 * 16_000
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(200, 100), (5, 5)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
