@@ -2,7 +2,8 @@
 
 The fixed patterns find assigned passwords and keys, cloud access keys and long
 hexadecimal strings.  Two first-order Markov models add what has no fixed form:
-one is trained on random strings, one on ordinary words of the corpus.  A run
+one is trained on random strings, one on the ordinary runs of the corpus: words,
+numbers, dates, paths and rulers.  A run
 of key characters is a secret if the random model explains its characters far
 better, by the ratio of the two likelihoods.
 
@@ -29,10 +30,13 @@ MIN_ASSIGNED = 6
 KINDS = ("assign", "access", "hex", "random")
 MASK = "[secret]"
 
-#: Documents whose words train the model of ordinary text.
-TRAINING_DOCUMENTS = 500
+#: Runs of key characters that train the model of ordinary text; longer ones are counted in pieces.
+ORDINARY_RUN = r"[A-Za-z0-9+/_=-]{6,200}"
 RANDOM_STRINGS = 5_000
-MIN_WORD = 6
+#: Dates and numbers that are ordinary in any corpus.
+DAYS = 10_000
+#: Characters that join words to paths and names, and how many words come to one that is joined.
+JOINTS, JOINED = "/=_+-", 100
 #: Weight, in samples, of a character's overall frequency in its transition rates.
 BACK_OFF = 10
 #: Natural-log likelihood ratio from which a run counts as random.
@@ -42,21 +46,32 @@ MIN_RATIO = 12.0
 FIRST, WIDTH = ord("+"), ord("z") - ord("+") + 1
 
 
-def training_strings(docs: DataFrame, max_docs: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """Labelled samples: random strings, and words of at most about ``max_docs`` documents.
+def training_strings(docs: DataFrame) -> DataFrame:
+    """Labelled samples: random strings, and the ordinary runs of all documents.
 
     Random strings are hashes in the usual spellings (base64, upper and lower
-    case hexadecimal).  Columns ``string`` and ``is_random``.
+    case hexadecimal).  What the fixed patterns find is not ordinary.  Dates,
+    numbers, rulers and joints between words are added, as a corpus may hold
+    very few of them.  Columns ``string``, ``is_random`` and ``times``.
     """
     spark = docs.sparkSession
-    total = docs.select("doc_id").count()
-    chosen = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, total // max_docs))) == 0)
-    word_list = chosen.select(F.explode(F.regexp_extract_all("text", F.lit(rf"[A-Za-z_-]{{{MIN_WORD},}}"), F.lit(0))))
+    rest = F.regexp_replace("text", f"(?:{ASSIGN})|{ACCESS}|{HEX}", " ")
+    runs = docs.select(F.explode(F.regexp_extract_all(rest, F.lit(ORDINARY_RUN), F.lit(0))).alias("string"))
+    edges = [F.struct(edge.alias("string"), F.ceil(F.col("times") / JOINED).alias("times")) for c in JOINTS
+             for edge in (F.concat(F.lit(c), F.left("string", F.lit(1))), F.concat(F.right("string", F.lit(1)), F.lit(c)))]
+    day = F.date_add(F.lit("2000-01-01").cast("date"), F.col("id").cast("int"))
+    dates = [F.date_format(day, f) for f in ("yyyy-MM-dd-", "/yyyy/MM/dd/", "-yyyyMMdd-", "_yyyyMMdd_")]
+    figures = F.explode(F.array(*dates, F.xxhash64("id").cast("string")))
+    rulers = spark.createDataFrame([(c * 200,) for c in JOINTS], "string string")
     digest = F.sha2(F.col("id").cast("string"), 256)
     spelled = F.explode(F.array(F.base64(F.unhex(digest)), F.upper(digest), digest))
-    return (word_list.toDF("string").distinct().withColumn("is_random", F.lit(False))
-            .unionByName(spark.range(RANDOM_STRINGS).select(spelled.alias("string"))
-                         .withColumn("is_random", F.lit(True))))
+    ordinary = (runs.groupBy("string").agg(F.count(F.lit(1)).alias("times"))
+                .select(F.inline(F.array(F.struct("string", "times"), *edges)))
+                .unionByName(spark.range(DAYS).select(figures.alias("string")).unionByName(rulers)
+                             .withColumn("times", F.lit(1).cast("long"))))
+    return ordinary.withColumn("is_random", F.lit(False)).unionByName(
+        spark.range(RANDOM_STRINGS).select(spelled.alias("string"), F.lit(1).cast("long").alias("times"),
+                                           F.lit(True).alias("is_random")))
 
 
 def train_ratios(samples: DataFrame) -> list[float]:
@@ -67,13 +82,13 @@ def train_ratios(samples: DataFrame) -> list[float]:
     """
     n = F.length("string")
     pairs = (samples.filter(n >= 2)
-             .select("is_random", F.explode(F.transform(
+             .select("is_random", "times", F.explode(F.transform(
                  F.sequence(F.lit(1), n - 1), lambda i: pair_index(F.substr("string", i, F.lit(2))))).alias("pair"))
              .filter(F.col("pair").between(0, WIDTH * WIDTH - 1))
-             .groupBy("is_random", "pair").count())
+             .groupBy("is_random", "pair").agg(F.sum("times").alias("times")))
     counts = {kind: [0] * (WIDTH * WIDTH) for kind in (True, False)}
     for row in pairs.collect():  # at most two rows per character pair
-        counts[row["is_random"]][row["pair"]] = row["count"]
+        counts[row["is_random"]][row["pair"]] = row["times"]
     random, ordinary = transition_rates(counts[True]), transition_rates(counts[False])
     return [log(a / b) for a, b in zip(random, ordinary)]
 
