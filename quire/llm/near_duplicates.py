@@ -1,7 +1,7 @@
 """Near-duplicate documents by a multi-index join of min-hash signatures.
 
-Documents are near duplicates if their sets of four-word shingles have a
-Jaccard similarity of at least 0.8.  The work is done on one document per
+Documents are near duplicates if their sets of word shingles (five words, if
+not told otherwise) have a Jaccard similarity of at least 0.8.  The work is done on one document per
 distinct shingle set:
 
 1. A signature of 32 sixteen-bit symbols stands for each set.  Two sets of
@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.components import connected_components
-from quire.llm.shingles import CHUNK, SYMBOLS, lookup_keys, shingle_set, signature
+from quire.llm.shingles import CHUNK, SYMBOLS, WORDS, lookup_keys, shingle_set, signature
 from quire.operators.store import materialize
 from quire.session import shuffle_partitions
 from quire.sources.tables import read_table
@@ -58,8 +58,8 @@ HUB_ERRORS = 6
 BROADCAST_IDS = 2_000_000
 
 
-def describe(docs: DataFrame) -> DataFrame:
-    """Size, digest, lookup keys and signature of every document's shingle set.
+def describe(docs: DataFrame, words: int) -> DataFrame:
+    """Size, digest, lookup keys and signature of every document's set of ``words``-word shingles.
 
     Signatures have four symbols in a column.  ``digest`` is null for documents
     without words.
@@ -68,7 +68,7 @@ def describe(docs: DataFrame) -> DataFrame:
         for rows in batches:
             out = []
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                shingles = shingle_set(text)
+                shingles = shingle_set(text, words)
                 if len(shingles):
                     symbols = signature(shingles)
                     out.append((doc_id, len(shingles), xxhash.xxh3_128_hexdigest(shingles.tobytes()),
@@ -253,26 +253,26 @@ def similarities(pairs: DataFrame, full_sets: DataFrame) -> DataFrame:
         "a", "b", "s.similarity", "s.link")
 
 
-def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """Full shingle sets, as bytes, of the documents in ``wanted`` (one column, ``doc_id``)."""
 
     @F.pandas_udf("binary")
     def shingled(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(text).tobytes() for text in texts], dtype=object)
+        return pd.Series([shingle_set(text, words).tobytes() for text in texts], dtype=object)
 
     few = wanted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
     chosen = docs.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
     return chosen.select("doc_id", shingled("text").alias("shingles")).dropDuplicates(["doc_id"])
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Near-duplicate component of every document.
+def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
+    """Near-duplicate component of every document, by shingles of ``words`` words.
 
     One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest linked document, itself included) and ``kept`` (true for that
     document).  Rows that repeat an id count as one document.
     """
-    measured = materialize(describe(docs), "signatures")
+    measured = materialize(describe(docs, words), "signatures")
     columns = ["n_shingles", "keys", *SYMBOL_COLUMNS]
     sets = materialize(measured.filter("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in columns]), "sets")
@@ -284,7 +284,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min_by("b", F.when(F.col("degree") == 0, F.struct("errors", "b"))).alias("nearest"),
         F.max_by("b", F.when(F.col("degree") > 0, F.struct("degree", "b"))).alias("hub")), "nearest")
     with_partner = best.select(F.col("a").alias("doc_id"))
-    full_sets = materialize(shingle_sets(docs, with_partner), "shingles")
+    full_sets = materialize(shingle_sets(docs, with_partner, words), "shingles")
     pairs = best.select("a", F.explode(F.array_distinct(F.array("nearest", "hub"))).alias("b")).filter("b is not null")
     compared = materialize(similarities(pairs, full_sets), "compared")
     first_links = compared.filter("link").select("a", "b")
@@ -311,5 +311,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-duplicate components of all documents."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    """Near-duplicate components of all documents, by four-word shingles."""
+    return near_duplicates(read_table(spark, folder, "documents"), words=4)

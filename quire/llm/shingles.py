@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Words per shingle, symbols per signature.
-WORDS, SYMBOLS = 4, 32
+WORDS, SYMBOLS = 5, 32
 CHUNK = 4  # symbols per chunk
 
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64

@@ -27,12 +27,12 @@ def smallest_linked(ids, linked):
     return component
 
 
-def shingles(text):
+def shingles(text, n):
     table = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     for space in "\t\n\x0b\x0c\r":
         text = text.replace(space, " ")
     words = [w for w in text.translate(table).split(" ") if w]
-    return {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+    return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
 @pytest.fixture(scope="module")
@@ -50,16 +50,17 @@ def edited_texts():
     return rows + [(400 + i, rows[20][1].upper()) for i in range(5)]
 
 
-def test_components_match_all_pairs(spark, edited_texts, monkeypatch):
+@pytest.mark.parametrize("options, words", [({"words": 4}, 4), ({}, 5)])
+def test_components_match_all_pairs(spark, edited_texts, monkeypatch, options, words):
     monkeypatch.setattr(near_duplicates, "SET_BLOCK", 40)  # several blocks in the family
-    sets = {i: shingles(t or "") for i, t in edited_texts}
+    sets = {i: shingles(t or "", words) for i, t in edited_texts}
     ids = sorted(sets)
     links = [(a, b) for a in ids for b in ids if a < b and sets[a] and sets[b]
              and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     expected = smallest_linked(ids, links)
     table = spark.createDataFrame([(i, t, 1, "g") for i, t in edited_texts],
                                   "doc_id long, text string, n_shingles int, group string")
-    found = near_duplicates.near_duplicates(table).collect()
+    found = near_duplicates.near_duplicates(table, **options).collect()
     assert len(found) == len(edited_texts)
     for row in found:
         i = row["doc_id"]
