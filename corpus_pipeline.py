@@ -9,6 +9,9 @@ costs at most the running stage.
 3. secrets: replace passwords, keys and random-looking strings with a mask.
 4. mixture: order the documents so that every stretch has the target mixture.
 5. tokens: encode the texts, and check that decoding gives them back.
+
+The result carries each document's place in the mixture as ``slot`` and
+``rank``, since Spark may read a table's files in any order.
 """
 
 from __future__ import annotations
@@ -41,21 +44,28 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def in_mixture_order(docs: DataFrame) -> DataFrame:
+    """All documents sorted by their place in the mixture, with its ``slot`` and ``rank``."""
+    places = mixing.mix(docs).select("doc_id", "slot", "rank").dropDuplicates(["doc_id"])
+    return docs.join(places, "doc_id").orderBy("slot", "rank", "doc_id")
+
+
 def order_by_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, written in mixture order: file by file and row by row."""
-    places = mixing.mix(docs).select("doc_id", "slot", "rank").dropDuplicates(["doc_id"])
-    return docs.join(places, "doc_id").orderBy("slot", "rank", "doc_id").select(docs.columns)
+    return in_mixture_order(docs).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit integers.
+    """Token ids of every document in mixture order, as little-endian unsigned 32-bit integers.
 
-    ``exact`` tells that decoding the ids gives the text back.
+    ``exact`` tells that decoding the ids gives the text back.  Sorting by
+    ``slot``, ``rank`` and ``doc_id`` restores the order after any later read.
     """
-    both = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"),
+    both = in_mixture_order(docs).select("doc_id", "lang", "source", "slot", "rank", F.coalesce("text", F.lit("")).alias("text"),
                        byte_tokens.round_trip(F.col("text"), byte_tokens.default_ranks()).alias("t"))
     return both.select("doc_id", "lang", "source", F.floor(F.length("t.ids") / 4).cast("long").alias("n_tokens"),
-                       F.col("t.ids").alias("token_ids"), (F.col("t.back") == F.encode("text", "UTF-8")).alias("exact"))
+                       F.col("t.ids").alias("token_ids"), (F.col("t.back") == F.encode("text", "UTF-8")).alias("exact"),
+                       "slot", "rank")
 
 
 STAGES = [

@@ -119,3 +119,12 @@ def test_pipeline_drops_masks_and_encodes(spark, corpus):
     assert 600 not in kept and 601 not in kept
     tokens = corpus_pipeline.run(spark, corpus)
     assert tokens.count() == sizes[-1] and tokens.filter("not exact").isEmpty()
+
+
+def test_tokens_keep_the_mixture_order_whatever_the_order_of_files(spark):
+    rows = [(i, "some words " * (i % 50 * 40), "en", f"s{i % 3}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    places = {r["doc_id"]: (r["slot"], r["rank"]) for r in mixing.mix(docs).collect()}
+    found = corpus_pipeline.encode_tokens(spark, docs.repartition(7, "doc_id"), "").collect()
+    assert [r["doc_id"] for r in found] == sorted(places, key=places.get)
+    assert all((r["slot"], r["rank"]) == places[r["doc_id"]] for r in found)
