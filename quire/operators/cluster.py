@@ -84,7 +84,7 @@ def _square_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def silhouette(pts: DataFrame, d: int, by: list[str] = ("study_id",), cluster: str = "cluster",
-               max_anchors: int = 1000, seed: int = 1) -> DataFrame:
+               max_anchors: int = 2000, seed: int = 1) -> DataFrame:
     """Mean Euclidean silhouette per group, with the number of anchors used.
 
     Each task adds up the distances of its points to every anchor, so only

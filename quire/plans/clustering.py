@@ -88,7 +88,7 @@ class Segmentation:
     """k-means for k = 2..6 per study with validity scores, computed once."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: K.KMeansSpec = K.KMeansSpec(),
-                 max_anchors: int = 1000):
+                 max_anchors: int = 2000):
         self.t = TraitData(spark, folder)
         self.spec = spec
         self.max_anchors = max_anchors
@@ -145,7 +145,7 @@ def cluster_validity(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_best_k(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster count with the highest rounded silhouette per study."""
-    return Segmentation(spark, folder).best_k.select("study_id", "k", "silhouette", "calinski_harabasz")
+    return Segmentation(spark, folder).best_k.select("study_id", "k", "silhouette", "calinski_harabasz", "n_anchors")
 
 
 def attach_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,7 +204,7 @@ def age_group_calinski_harabasz(spark: SparkSession, folder: str) -> DataFrame:
     return K.calinski_harabasz(_age_points(t), len(t.names))
 
 
-def age_group_silhouette(spark: SparkSession, folder: str, max_anchors: int = 1000) -> DataFrame:
+def age_group_silhouette(spark: SparkSession, folder: str, max_anchors: int = 2000) -> DataFrame:
     """Mean silhouette of the age-group clustering per study (anchor estimate when large)."""
     t = _age_traits(spark, folder)
     return K.silhouette(_age_points(t), len(t.names), max_anchors=max_anchors)

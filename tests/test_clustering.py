@@ -88,3 +88,9 @@ def test_medians_and_scaling(spark):
     spread = np.std([1.0, 4.0, 2.0, 2.0])
     assert scaled[2] == (pytest.approx((4.0 - 2.25) / spread), None, "b")
     assert scaled[5] == (0.0, -1.0, "e") and scaled[6] == (0.0, 1.0, "f")
+
+
+def test_silhouette_is_exact_up_to_two_thousand_rows(spark):
+    rows = spark.range(2000).selectExpr("1L as study_id", "id as submission_id", "cast(id % 2 as int) as cluster",
+                                        "cast(id % 2 * 9 + id % 7 as double) as x0")
+    assert K.silhouette(rows, 1).first()["n_anchors"] == 2000
