@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.operators import edits, ingest
+from quire.operators import edits, history, ingest
 from quire.plans.data import StudyData
 from quire.plans import sqltext as _q
 
@@ -38,6 +38,12 @@ def ignored_edits(spark: SparkSession, folder: str) -> DataFrame:
     return edits.ignored_edits(d.raw, d.table("answer_edits"), d.layout)
 
 
+def answer_table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each answer row, with the time from and to which it was the known one."""
+    d = StudyData(spark, folder)
+    return history.answer_history(d.raw, d.table("answer_edits"), d.layout)
+
+
 # Reference SQL (DuckDB) over the tables registered as views by name.
 
 CURRENT_RESPONSES_SQL = "WITH " + _q.CURRENT_CTE + " SELECT * FROM cur"
