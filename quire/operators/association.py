@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from quire.functions.codes import round_half_even
 
-#: Rows that a task counts at once, and parts a study is split into.
-BLOCK_ROWS, PARTS = 200_000, 64
+#: Rows that a task counts at once; larger studies are split into parts of about this size.
+BLOCK_ROWS = 200_000
 
 
 def pair_counts(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -38,10 +38,10 @@ def pair_counts(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.nda
     return cells // (wide * deep), cells // deep % wide, cells % deep, counts
 
 
-def contingency_cells(rows: DataFrame, group: str, variables: list[str]) -> DataFrame:
+def contingency_cells(rows: DataFrame, group: str, variables: list[str], row_id: str) -> DataFrame:
     """Occupied cells of the tables of all pairs of ``variables``, per ``group``.
 
-    One row per ``group``, ``variable_a``, ``variable_b``, ``code_a`` and
+    ``row_id`` deals the rows of large groups out to several tasks.  One row per ``group``, ``variable_a``, ``variable_b``, ``code_a`` and
     ``code_b`` with ``n`` rows.  Variables are paired in code point order; null
     codes do not count.
     """
@@ -73,21 +73,22 @@ def contingency_cells(rows: DataFrame, group: str, variables: list[str]) -> Data
         if size:
             yield from count(pa.Table.from_batches(held))
 
-    # A study's rows lie together, in several parts, so that few tasks send cells of the same tables.
-    part = F.pmod(F.xxhash64(*names), F.lit(PARTS))
-    counted = rows.select(group, *names).repartition(group, part).sortWithinPartitions(group).mapInArrow(
+    # A study's rows lie together, so that few tasks send cells of the same tables.
+    parts = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("_parts"))
+    dealt = rows.join(parts, group).withColumn("_part", F.pmod(F.xxhash64(row_id), F.col("_parts")))
+    counted = dealt.repartition(group, "_part").sortWithinPartitions(group, "_part").select(group, *names).mapInArrow(
         blocks, f"`{group}` {field}, variable_a string, variable_b string, code_a string, code_b string, n long")
     return counted.groupBy(*outputs[:-1]).agg(F.sum("n").alias("n"))
 
 
-def associations(rows: DataFrame, group: str, variables: list[str]) -> DataFrame:
+def associations(rows: DataFrame, group: str, variables: list[str], row_id: str) -> DataFrame:
     """Cramér's V of all pairs of ``variables`` per ``group``, without bias correction.
 
     Rows with both codes count.  The value is null where a variable has a single
     code among them.
     """
     table = [group, "variable_a", "variable_b"]
-    cells = contingency_cells(rows, group, variables).repartition(*table)
+    cells = contingency_cells(rows, group, variables, row_id).repartition(*table)
 
     def total(*by: str):
         return F.sum("n").over(Window.partitionBy(*table, *by))
