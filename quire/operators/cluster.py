@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 from quire.functions.codes import round_half_even, share_pct
 from quire.operators.store import materialize
 
+#: Rows of a group that are compared with its anchors in one part, and in one step.
+PART_ROWS, STEP_ROWS = 100_000, 2_000
+
 
 def _dims(names: list[str]) -> list[Column]:
     return [F.coalesce(F.col(n), F.lit(0.0)) for n in names]
@@ -87,32 +90,33 @@ def silhouette(pts: DataFrame, d: int, by: list[str] = ("study_id",), cluster: s
                max_anchors: int = 2000, seed: int = 1) -> DataFrame:
     """Mean Euclidean silhouette per group, with the number of anchors used.
 
-    Each task adds up the distances of its points to every anchor, so only
-    sums per anchor and cluster are shuffled.
+    Groups are dealt out in parts of about ``PART_ROWS`` rows, and each part
+    meets the anchors of its own group only.  A task's memory thus follows
+    neither the rows of a group nor the number of groups.
     """
     by = list(by)
     xs = [f"x{i}" for i in range(d)]
-    anchors = {key if isinstance(key, tuple) else (key,): (rows[cluster].to_numpy(), rows[xs].to_numpy(float))
-               for key, rows in _hash_sample(pts.select(*by, "submission_id", cluster, *xs), by, max_anchors, seed)
-               .toPandas().groupby(by)}
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[tuple, list] = {}
-        for batch in batches:
-            for key, rows in batch.groupby([*by, cluster]):
-                key = tuple(int(k) for k in key)
-                to = anchors.get(key[:-1])
-                if to is None:
-                    continue
-                held = sums.setdefault(key, [np.zeros(len(to[0])), 0])
-                held[0] += np.sqrt(_square_distances(rows[xs].to_numpy(float), to[1])).sum(axis=0)
-                held[1] += len(rows)
-        for key, (total, count) in sums.items():
-            yield pd.DataFrame({**dict(zip([*by, "_cluster"], key)), "_anchor": np.arange(len(total)),
-                                "_own": anchors[key[:-1]][0] == key[-1], "_s": total, "_c": count})
+    pts = pts.select(*by, "submission_id", cluster, *xs)
+    anchors = materialize(_hash_sample(pts, by, max_anchors, seed), "anchors")
+    parts = materialize(pts.groupBy(*by).agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("_parts")), "parts")
+    dealt = pts.join(parts, by).withColumn("_part", F.pmod(F.xxhash64("submission_id"), F.col("_parts")).cast("int"))
+    # New names for equal columns: both sides come from the same tables.
+    given = anchors.join(parts.toDF(*by, "_all"), by).select(
+        *[F.col(c).alias(c) for c in anchors.columns], F.explode(F.sequence(F.lit(0), F.col("_all") - 1)).alias("_part"))
+
+    def add_up(rows: pd.DataFrame, anchors: pd.DataFrame) -> pd.DataFrame:
+        to, found = anchors.sort_values("submission_id"), []
+        places, own = to[xs].to_numpy(float), to[cluster].to_numpy()
+        for label, members in rows.groupby(cluster):
+            x, total = members[xs].to_numpy(float), np.zeros(len(to))
+            for first in range(0, len(x), STEP_ROWS):
+                total += np.sqrt(_square_distances(x[first:first + STEP_ROWS], places)).sum(axis=0)
+            found.append(pd.DataFrame({**{c: rows[c].iloc[0] for c in by}, "_cluster": label, "_anchor": np.arange(len(to)),
+                                       "_own": own == label, "_s": total, "_c": len(x)}))
+        return pd.concat(found) if found else pd.DataFrame(columns=[*by, "_cluster", "_anchor", "_own", "_s", "_c"])
 
     keys = ", ".join(f"{c} long" for c in by)
-    sums = pts.select(*by, cluster, *xs).mapInPandas(
+    sums = dealt.groupBy(*by, "_part").cogroup(given.groupBy(*by, "_part")).applyInPandas(
         add_up, f"{keys}, _cluster long, _anchor long, _own boolean, _s double, _c long").groupBy(
         *by, "_anchor", "_cluster", "_own").agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c"))
     own = F.col("_own")
@@ -160,6 +164,36 @@ def settled_starts(pool: np.ndarray, k: int, rng: np.random.Generator) -> np.nda
         centres = after
 
 
+def start_centres(pts: DataFrame, by: list[str], xs: list[str], spec: KMeansSpec) -> DataFrame:
+    """Settled starts of every run, worked out in one task per group from a bounded pool of its rows.
+
+    One row per (group, k, restart, cluster).  Each run has a random stream of
+    its own, so a k gets the same starts whatever other ks are asked for.  If
+    the pool of a group has too few different points, others are looked up
+    among all its rows.
+    """
+    most = max(spec.ks)
+    pool = materialize(_hash_sample(pts, by, spec.pool, spec.seed), "start-pool")
+    alike = pool.groupBy(*by).agg(F.count_distinct(*xs).alias("_n")).filter(F.col("_n") < most).select(*by)
+    first = Window.partitionBy(*by).orderBy("submission_id")
+    others = (pts.join(alike, by, "left_semi").groupBy(*by, *xs).agg(F.min("submission_id").alias("submission_id"))
+              .withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= most).drop("_r"))
+
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        group = [int(rows[c].iloc[0]) for c in by]
+        points = rows.sort_values("submission_id")[xs].to_numpy(float)
+        different, found = len(np.unique(points, axis=0)), []
+        for k in (k for k in spec.ks if k <= different):
+            for restart in range(spec.restarts):
+                rng = np.random.default_rng([spec.seed, k, restart, *(g & (1 << 64) - 1 for g in group)])
+                centres = settled_starts(points, k, rng)
+                found += [(*group, k, restart, i, *centre) for i, centre in enumerate(centres.tolist())]
+        return pd.DataFrame(found, columns=[*by, "k", "restart", "cluster", *xs])
+
+    return pool.unionByName(others).groupBy(*by).applyInPandas(settle, ", ".join(
+        [f"{c} long" for c in by] + ["k int, restart int, cluster int"] + [f"{x} double" for x in xs]))
+
+
 def _cluster_sums(pts: DataFrame, by: list[str], xs: list[str], centres: dict[tuple, np.ndarray]) -> pd.DataFrame:
     """Size, coordinate sums and inertia of every cluster when points join their nearest centre.
 
@@ -208,18 +242,14 @@ def kmeans(pts: DataFrame, d: int, spec: KMeansSpec = KMeansSpec(),
     centre), and solutions (by..., k, restart, inertia) of the kept runs.
     Every run goes on until no centre moves by more than ``spec.tol``.  A
     cluster left without points keeps its centre.  Groups with fewer than k
-    different start points have no solution for that k.
+    different points have no solution for that k.
     """
     by, spark = list(by), pts.sparkSession
     xs = [f"x{i}" for i in range(d)]
     pts = materialize(pts.select(*by, "submission_id", *xs), "kmeans-points", spread=True)
-    rng = np.random.default_rng(spec.seed)
-    centres: dict[tuple, np.ndarray] = {}
-    pools = _hash_sample(pts, by, spec.pool, spec.seed).orderBy(*by, "submission_id").toPandas()
-    for group, rows in pools.groupby(by):
-        pool = rows[xs].to_numpy(float)
-        centres |= {(*map(int, group), k, r): settled_starts(pool, k, rng)
-                    for k in spec.ks if len(np.unique(pool, axis=0)) >= k for r in range(spec.restarts)}
+    starts = start_centres(pts, by, xs, spec).toPandas()  # centres only
+    centres = {tuple(map(int, key)): rows.sort_values("cluster")[xs].to_numpy(float)
+               for key, rows in starts.groupby([*by, "k", "restart"])}
     inertia, sizes, moving = {}, {}, dict(centres)
     while moving:
         sums = _cluster_sums(pts, by, xs, moving)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import cluster as K
 from quire.operators import traits as T
+from quire.plans import clustering
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +95,32 @@ def test_silhouette_is_exact_up_to_two_thousand_rows(spark):
     rows = spark.range(2000).selectExpr("1L as study_id", "id as submission_id", "cast(id % 2 as int) as cluster",
                                         "cast(id % 2 * 9 + id % 7 as double) as x0")
     assert K.silhouette(rows, 1).first()["n_anchors"] == 2000
+
+
+def test_one_k_gives_the_same_clusters_as_all_ks(blobs, fitted):
+    alone = K.kmeans(blobs, 2, K.KMeansSpec(ks=(3,), restarts=5))[0].toPandas()
+    together = fitted[0][fitted[0]["k"] == 3]
+    order = ["study_id", "submission_id"]
+    assert (alone.sort_values(order)["cluster"].to_numpy() == together.sort_values(order)["cluster"].to_numpy()).all()
+
+
+def test_rare_points_are_found_as_starts(spark):
+    rows = spark.range(30_000).selectExpr("1L as study_id", "id as submission_id",
+                                          "cast(if(id in (7, 12345), id, 0) as double) as x0")
+    found = K.kmeans(rows, 1, K.KMeansSpec(ks=(2, 3, 4), restarts=2, pool=20))[0]
+    sizes = {(r["k"], r["cluster"]): r["count"] for r in found.groupBy("k", "cluster").count().collect()}
+    assert {k for k, _ in sizes} == {2, 3} and sizes[(3, 1)] == 29_998 and sizes[(3, 3)] == 1
+
+
+def test_silhouette_in_parts_equals_the_whole(blobs, monkeypatch):
+    labelled = blobs.withColumn("cluster", (F.col("submission_id") % 3).cast("int"))
+    whole = {r["study_id"]: r["silhouette"] for r in K.silhouette(labelled, 2).collect()}
+    monkeypatch.setattr(K, "PART_ROWS", 25)
+    assert {r["study_id"]: r["silhouette"] for r in K.silhouette(labelled, 2).collect()} == pytest.approx(whole)
+
+
+def test_profile_describes_the_three_clusters_of_the_sweep(spark, small):
+    s = clustering.Segmentation(spark, small)
+    rows = s.t.profile_rows(s.assignments.filter("k = 3"))
+    expected = clustering.K.cluster_profile(rows, clustering.PROFILE_RATES, clustering.PROFILE_MEANS).collect()
+    assert sorted(clustering.kmeans_cluster_profile(spark, small).collect()) == sorted(expected)
