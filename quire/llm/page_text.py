@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,7 +79,8 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     Parts that repeat themselves are folded into one.
     """
     def infer(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("pages", ascending=False, kind="stable")
+        ties = group["tokens"].map(" ".join) + group["repeated"].map(lambda marks: "".join("01"[bool(m)] for m in marks))
+        group = group.iloc[np.lexsort([ties.to_numpy(str), -group["pages"].to_numpy()])]
         wrapper: list[Item] = []
         columns = (group[c] for c in ("tokens", "repeated", "shared", "seen"))
         for i, (tokens, marks, shared, seen) in enumerate(zip(*columns)):

@@ -34,25 +34,35 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Tags whose content is never part of an article.
 ASIDE_TAGS = frozenset("head nav footer aside form menu button select dialog".split())
 MAIN_TAGS = frozenset(("article", "main"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer header menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion "
     "related replies reply search share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: Words that only tell what kind of box such a part is, as in "site-footer" or "comment-list".
+BOX_WORDS = frozenset("area bar block bottom box buttons container form global inner item left links list main media outer "
+                      "page panel right section site slot top wrap wrapper".split())
 
 #: Longest run of tokens that is recognised as repeating itself.
 MAX_UNIT = 12
-#: Different pages that must share a text before it counts as template text.
-MIN_PAGES = 5
+#: A text can only be known as template text once two different pages share it.
+MIN_PAGES = 2
 
 
 @dataclass(frozen=True)
 class Text:
-    """A block of text with its surroundings."""
+    """A block of text with its surroundings.
+
+    ``aside`` is true in tags that are never part of an article, ``named`` in
+    parts whose class, id or role says so.
+    """
 
     text: str
     aside: bool
+    named: bool
     in_main: bool
+    heading: bool
 
 
 @dataclass(frozen=True)
@@ -79,14 +89,20 @@ class Item:
         return self.shared if len(self.seen) >= MIN_PAGES else frozenset()
 
 
-def opens_aside(name: str, attributes: str, in_main: bool) -> bool:
-    """True if a tag starts a part that is not the article."""
-    if name in ASIDE_TAGS or (name == "header" and not in_main):
-        return True
-    if "=" not in attributes or name in ("body", "html"):
+def names_aside(attributes: str) -> bool:
+    """True if a class, id or role names a part beside the article.
+
+    Every word of the name has to belong to such a name: "comment-list" does,
+    "has-sidebar", "post-header" and "search-results" tell something else.
+    """
+    if "=" not in attributes:
         return False
-    values = " ".join(ATTRIBUTE.findall(attributes)).lower()
-    return not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", values))
+    for value in ATTRIBUTE.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            words = set(re.findall("[a-z]+", name))
+            if words & ASIDE_WORDS and words <= ASIDE_WORDS | BOX_WORDS:
+                return True
+    return False
 
 
 def read_page(page: str) -> tuple[list[str], list[Text]]:
@@ -99,14 +115,14 @@ def read_page(page: str) -> tuple[list[str], list[Text]]:
     tokens: list[str] = []
     texts: list[Text] = []
     parts: list[str] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, aside, in main
+    stack: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # tag, aside, named aside, in main
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
             tokens.append("#")
-            texts.append(Text(text, *stack[-1][1:]))
+            texts.append(Text(text, *stack[-1][1:], any(tag in HEADINGS for tag, *_ in stack[-3:])))
 
     for match in TOKEN.finditer(page):
         if match["text"]:
@@ -121,9 +137,12 @@ def read_page(page: str) -> tuple[list[str], list[Text]]:
             if not match["close"]:
                 tokens.append(name)
                 if name not in VOID:
-                    _, aside, in_main = stack[-1]
-                    aside = aside or opens_aside(name, match["attributes"], in_main)
-                    stack.append((name, aside, in_main or (name in MAIN_TAGS and not aside)))
+                    _, aside, named, in_main = stack[-1]
+                    aside = aside or name in ASIDE_TAGS or (name == "header" and not in_main)
+                    # The page as a whole and its main part are never put aside for their names.
+                    whole = name in ("html", "body") or (name in MAIN_TAGS and not in_main)
+                    named = named or (not whole and names_aside(match["attributes"]))
+                    stack.append((name, aside, named, in_main or (name in MAIN_TAGS and not aside)))
             else:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), None)
                 if depth:
@@ -221,7 +240,19 @@ def template_texts(wrapper: tuple[str, ...], optional: tuple[bool, ...], templat
 
 
 def main_text(texts: list[Text], template: list[bool]) -> str:
-    """The article: what fills the slots of the main part, or of the whole page if it has none."""
-    has_main = any(t.in_main and not t.aside for t in texts)
-    return "\n\n".join(t.text for t, fixed in zip(texts, template)
-                       if not t.aside and not fixed and (t.in_main or not has_main))
+    """The article: what fills the slots of the main part, or of the whole page if it has none.
+
+    Headings always belong to it, since articles share theirs ("Summary").
+    Where names would put the whole article aside, they are not believed.  Nor
+    is the template where it has more texts than the page's own: such pages are
+    copies of one another with small changes.
+    """
+    parts = [(t, fixed and not t.heading) for t, fixed in zip(texts, template) if not t.aside]
+    for believed in (True, False):
+        for in_main in (True, False):
+            article = [(t, fixed) for t, fixed in parts if t.in_main >= in_main and not (believed and t.named)]
+            if article and (in_main or not any(t.in_main for t, _ in parts)):
+                plain = [fixed for t, fixed in article if not t.heading]
+                copies = 2 * sum(plain) > len(plain)
+                return "\n\n".join(t.text for t, fixed in article if copies or not fixed)
+    return ""

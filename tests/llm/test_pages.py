@@ -52,3 +52,35 @@ def test_template_text_inside_the_article_is_left_out(spark):
     assert texts[2] == "Head 2\n\nFirst 2\n\nSecond 2"
     assert texts[3] == "Head 3\n\nFirst 3\n\nSecond 3\n\nOnly here"
     assert "First 0" in texts[20] and "Head 0" in texts[20]  # copies of one page have no template to tell
+
+
+def texts_of(spark, rows: list[tuple]) -> dict[int, str]:
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {r["page_id"]: r["text"] for r in page_text.extract_text(table, page_text.host_wrappers(table)).collect()}
+
+
+def test_class_names_never_hide_an_article(spark):
+    around = '<div class="site-nav">Menu</div>{}<div class="comment-list"><p>First!</p></div><div id="ads">Buy</div>'
+    articles = [
+        '<main class="has-sidebar"><h1>Head {0}</h1><p>Body {0}</p></main>',
+        '<article class="post share-enabled"><div class="post-header"><h1>Head {0}</h1></div><p>Body {0}</p></article>',
+        '<div class="search-results widget"><main><h1>Head {0}</h1><p>Body {0}</p></main></div>',
+        '<article class="comment"><h1>Head {0}</h1><p>Body {0}</p></article>',
+        '<div class="search-results"><h1>Head {0}</h1><p>Body {0}</p></div>']
+    rows = [(10 * i + n, f"http://{i}.example/{n}", around.format(part.format(n)))
+            for i, part in enumerate(articles) for n in range(3)]
+    assert texts_of(spark, rows) == {i: f"Head {i % 10}\n\nBody {i % 10}" for i, _, _ in rows}
+
+
+def test_shared_headings_stay_however_many_pages_share_them(spark):
+    page = ("<article><h1>Head {0}</h1><h2><b>Summary</b></h2><p>Short {0}</p><p>Follow us</p><h2>References</h2>"
+            "<p>Longer source {0}</p></article>")
+    rows = [(100 * n + i, f"http://{n}.example/{i}", page.format(i)) for n in (2, 4, 5, 9) for i in range(n)]
+    assert texts_of(spark, rows) == {
+        i: f"Head {i % 100}\n\nSummary\n\nShort {i % 100}\n\nReferences\n\nLonger source {i % 100}" for i, _, _ in rows}
+
+
+def test_copies_with_a_small_change_keep_their_text(spark):
+    page = "<article><p>One long paragraph that both pages share</p><p>Shared too</p><p>{}</p></article>"
+    found = texts_of(spark, [(i, f"http://a.example/{i}", page.format(i)) for i in range(2)])
+    assert found[1] == "One long paragraph that both pages share\n\nShared too\n\n1"
