@@ -133,7 +133,10 @@ def test_silhouette_and_variance_ratio(spark):
     assert ch.calinski_harabasz == pytest.approx(round((big_b / (k - 1)) / (big_w / (n - k)), 1), abs=1e-9)
 
 
-def test_class_rules_match_enumeration(spark):
+@pytest.mark.parametrize("block_rows, min_count, min_positive", [
+    (100_000, 20, 8), (90, 20, 8), (90, 0.1, 0.2), (150, 2, 0)])
+def test_class_rules_match_enumeration(spark, monkeypatch, block_rows, min_count, min_positive):
+    monkeypatch.setattr(R, "BLOCK_ROWS", block_rows)
     rng = random.Random(11)
     vocab = ["a=1", "a=2", "b=x", "c=y", "d=z"]
     rows = []
@@ -145,7 +148,9 @@ def test_class_rules_match_enumeration(spark):
         rows.append(Row(submission_id=i, study_id=1, label=label, items=items))
     rows.append(Row(submission_id=999, study_id=1, label=0, items=[]))  # an empty transaction
     tx = spark.createDataFrame(rows, "submission_id BIGINT, study_id BIGINT, label INT, items ARRAY<STRING>")
-    th = R.DEFAULT_THRESHOLDS
+    th = R.RuleThresholds(min_count, min_positive)
+    least = [value if value >= 1 else math.ceil(value * total) for value, total in (
+        (min_count, len(rows)), (min_positive, sum(r.label for r in rows)))]
     got = {r.antecedent: (r.antecedent_count, r.n_supporting_rule)
            for r in R.public_rules(R.mine_class_rules(tx, ["study_id"], th)).collect()}
     want = {}
@@ -153,7 +158,7 @@ def test_class_rules_match_enumeration(spark):
         for combo in itertools.combinations(vocab, size):
             covered = [r for r in rows if set(combo) <= set(r.items)]
             count, pos = len(covered), sum(r.label for r in covered)
-            if count >= 20 and pos >= 8:
+            if count >= max(1, least[0]) and pos >= least[1]:
                 want[" AND ".join(combo)] = (count, pos)
     for key, value in want.items():
         assert got.get(key) == value, key
