@@ -71,7 +71,7 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
                 shingles = shingle_set(text, words)
                 if len(shingles):
                     symbols = signature(shingles)
-                    out.append((doc_id, len(shingles), xxhash.xxh3_128_hexdigest(shingles.tobytes()),
+                    out.append((doc_id, len(shingles), digest_of(shingles),
                                 lookup_keys(symbols), *symbols.view(np.int64)))
                 else:
                     out.append((doc_id, 0, None, None, *[0] * len(SYMBOL_COLUMNS)))
@@ -253,16 +253,40 @@ def similarities(pairs: DataFrame, full_sets: DataFrame) -> DataFrame:
         "a", "b", "s.similarity", "s.link")
 
 
+def digest_of(shingles: np.ndarray) -> str:
+    """A name for a set of shingles."""
+    return xxhash.xxh3_128_hexdigest(shingles.tobytes())
+
+
 def shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """Full shingle sets, as bytes, of the documents in ``wanted`` (one column, ``doc_id``)."""
 
-    @F.pandas_udf("binary")
-    def shingled(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(text, words).tobytes() for text in texts], dtype=object)
+    @F.pandas_udf("n long, digest string, shingles binary")
+    def shingled(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingle_set(text, words) for text in texts]
+        return pd.DataFrame({"n": [len(x) for x in sets], "digest": [digest_of(x) for x in sets],
+                             "shingles": [x.tobytes() for x in sets]})
 
     few = wanted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    chosen = docs.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
-    return chosen.select("doc_id", shingled("text").alias("shingles")).dropDuplicates(["doc_id"])
+    chosen = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
+        F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
+    return chosen.select("doc_id", shingled("text").alias("s")).groupBy("doc_id").agg(
+        F.max_by("s.shingles", F.struct("s.n", "s.digest")).alias("shingles"))
+
+
+def one_set_per_id(measured: DataFrame) -> DataFrame:
+    """Give all rows that repeat an id the set with most shingles among them.
+
+    ``own`` tells whether a row's signature is that of the set.
+    """
+    repeated = materialize(measured.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.max(F.struct("n_shingles", "digest")).alias("kept")).filter("rows > 1"), "repeated-ids")
+    joined = measured.join(repeated, "doc_id", "left")
+    is_repeated = F.col("kept").isNotNull()
+    return joined.withColumns({
+        "own": ~is_repeated | F.col("digest").eqNullSafe(F.col("kept.digest")),
+        "n_shingles": F.when(is_repeated, F.col("kept.n_shingles")).otherwise(F.col("n_shingles")),
+        "digest": F.when(is_repeated, F.col("kept.digest")).otherwise(F.col("digest"))}).drop("rows", "kept")
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -270,11 +294,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
     One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest linked document, itself included) and ``kept`` (true for that
-    document).  Rows that repeat an id count as one document.
+    document).  Rows that repeat an id count as one document, with the text that
+    has most shingles.
     """
-    measured = materialize(describe(docs, words), "signatures")
+    measured = one_set_per_id(materialize(describe(docs, words), "signatures"))
     columns = ["n_shingles", "keys", *SYMBOL_COLUMNS]
-    sets = materialize(measured.filter("digest is not null").groupBy("digest").agg(
+    sets = materialize(measured.filter("own and digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in columns]), "sets")
 
     alone = sets.withColumns({"group": F.col("doc_id"), "hub": F.col("doc_id"), "to_hub": F.lit(1.0)})

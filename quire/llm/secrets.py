@@ -37,8 +37,10 @@ RANDOM_STRINGS = 5_000
 DAYS = 10_000
 #: Characters that join words to paths and names, and how many words come to one that is joined.
 JOINTS, JOINED = "/=_+-", 100
-#: Weight, in samples, of a character's overall frequency in its transition rates.
-BACK_OFF = 10
+#: One of so many words also stands in a name like "thisName" or "OtherName".
+CAPPED = 5
+#: Part of each transition rate that comes from how common the second character is overall.
+SHARED = 0.2
 #: Natural-log likelihood ratio from which a run counts as random.
 MIN_RATIO = 12.0
 
@@ -51,14 +53,17 @@ def training_strings(docs: DataFrame) -> DataFrame:
 
     Random strings are hashes in the usual spellings (base64, upper and lower
     case hexadecimal).  What the fixed patterns find is not ordinary.  Dates,
-    numbers, rulers and joints between words are added, as a corpus may hold
-    very few of them.  Columns ``string``, ``is_random`` and ``times``.
+    numbers, rulers, joints between words and names written in one word with
+    capitals are added, as a corpus may hold very few of them.  Columns ``string``, ``is_random`` and ``times``.
     """
     spark = docs.sparkSession
     rest = F.regexp_replace("text", f"(?:{ASSIGN})|{ACCESS}|{HEX}", " ")
     runs = docs.select(F.explode(F.regexp_extract_all(rest, F.lit(ORDINARY_RUN), F.lit(0))).alias("string"))
     edges = [F.struct(edge.alias("string"), F.ceil(F.col("times") / JOINED).alias("times")) for c in JOINTS
              for edge in (F.concat(F.lit(c), F.left("string", F.lit(1))), F.concat(F.right("string", F.lit(1)), F.lit(c)))]
+    # A word after itself has the usual ends and beginnings of words at the joint.
+    name = F.when(F.col("string").rlike("^[A-Za-z][a-z]+$"), F.concat(F.lower("string"), F.initcap("string")))
+    edges.append(F.struct(name.alias("string"), F.ceil(F.col("times") / CAPPED).alias("times")))
     day = F.date_add(F.lit("2000-01-01").cast("date"), F.col("id").cast("int"))
     dates = [F.date_format(day, f) for f in ("yyyy-MM-dd-", "/yyyy/MM/dd/", "-yyyyMMdd-", "_yyyyMMdd_")]
     figures = F.explode(F.array(*dates, F.xxhash64("id").cast("string")))
@@ -96,12 +101,14 @@ def train_ratios(samples: DataFrame) -> list[float]:
 def transition_rates(counts: list[int]) -> list[float]:
     """Probability of each second character after each first one.
 
-    Rare first characters lean on how common the second one is overall.
+    Pairs that the samples lack stay possible, since a corpus in some languages
+    says little about names in others.
     """
     total = sum(counts)
     overall = [(sum(counts[c::WIDTH]) + 1) / (total + WIDTH) for c in range(WIDTH)]
     after = [sum(counts[r * WIDTH:(r + 1) * WIDTH]) for r in range(WIDTH)]
-    return [(n + BACK_OFF * overall[i % WIDTH]) / (after[i // WIDTH] + BACK_OFF) for i, n in enumerate(counts)]
+    return [(1 - SHARED) * (n + overall[i % WIDTH]) / (after[i // WIDTH] + 1) + SHARED * overall[i % WIDTH]
+            for i, n in enumerate(counts)]
 
 
 def pair_index(pair: Column) -> Column:

@@ -50,6 +50,15 @@ def edited_texts():
     return rows + [(400 + i, rows[20][1].upper()) for i in range(5)]
 
 
+def test_rows_that_repeat_an_id_count_as_one_document(spark):
+    """Invented rows: the text with most shingles stands for the id, whatever null or shorter ones come with it."""
+    long, other = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
+    rows = [(1, None), (1, long), (2, long + " end"), (2, "short"), (3, other), (3, None), (4, None), (4, ""), (5, other + " end")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 56, 1, True)] * 2 + [(2, 57, 1, False)] * 2 + [(3, 56, 3, True)] * 2 + [
+        (4, 0, 4, True)] * 2 + [(5, 57, 3, False)]
+
+
 @pytest.mark.parametrize("options, words", [({"words": 4}, 4), ({}, 5)])
 def test_components_match_all_pairs(spark, edited_texts, monkeypatch, options, words):
     monkeypatch.setattr(near_duplicates, "SET_BLOCK", 40)  # several blocks in the family
