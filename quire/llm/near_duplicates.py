@@ -281,6 +281,8 @@ def one_set_per_id(measured: DataFrame) -> DataFrame:
     """
     repeated = materialize(measured.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("rows"), F.max(F.struct("n_shingles", "digest")).alias("kept")).filter("rows > 1"), "repeated-ids")
+    if repeated.isEmpty():  # the usual case needs no join
+        return measured.withColumn("own", F.lit(True))
     joined = measured.join(repeated, "doc_id", "left")
     is_repeated = F.col("kept").isNotNull()
     return joined.withColumns({
