@@ -7,7 +7,7 @@ A token folder holds, for each shard, three raw little-endian arrays:
 * ``<shard>.offsets``: signed 64-bit offsets, one per document and one for the end;
 * ``<shard>.docs``: signed 64-bit document ids.
 
-Shards hold ascending ranges of document ids.  A shard's base, the number of
+Shards hold ascending ranges of document ids; tasks write them batch by batch.  A shard's base, the number of
 ids before it, is the running sum of the shards' totals, so a document's place
 in the corpus is its shard's base plus its offset.
 
@@ -26,7 +26,10 @@ import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from functools import lru_cache
+from itertools import chain
+from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
@@ -38,6 +41,8 @@ from quire.sources.tables import read_table
 
 END_ID = 2
 CACHED_PIECES = 1_000_000
+#: Characters of text per shard, about; a shard's files are a little smaller than that.
+SHARD_CHARS = 1 << 30
 
 #: Latin letters and numbers, on whose case and class every Unicode version agrees.
 LATIN = [chr(c) for c in (*range(0x21, 0x7F), *range(0xA1, 0x250))]
@@ -126,7 +131,7 @@ def encoded(text: Column, tokenizer_file: str, end_id: int = END_ID) -> Column:
 def with_shard(docs: DataFrame, shards: int) -> DataFrame:
     """Add ``shard``: ascending ranges of ``doc_id`` with about equally many documents."""
     steps = [i / shards for i in range(1, shards)]
-    cuts = docs.select(F.percentile_approx("doc_id", steps, 10_000)).first()[0] if steps else None
+    cuts = docs.select(F.percentile_approx("doc_id", steps, max(10_000, 20 * shards))).first()[0] if steps else None
     inner = F.array(*[F.lit(c) for c in sorted(set(cuts or []))]).cast("array<bigint>")
     return docs.withColumn("shard", F.size(F.filter(inner, lambda c: c < F.col("doc_id"))))
 
@@ -139,12 +144,14 @@ def local_path(folder: str) -> str:
     return path
 
 
-def put_array(path: str, parts: list[bytes]) -> None:
-    """Write a file under a temporary name, then give it its own."""
-    partial = f"{path}.{uuid.uuid4().hex}"
-    with open(partial, "wb") as out:
-        out.writelines(parts)
-    os.replace(partial, path)
+@contextmanager
+def new_files(*paths: str) -> Iterator[list[BinaryIO]]:
+    """Files to write under temporary names, which get their own once all are whole."""
+    partial = [f"{path}.{uuid.uuid4().hex}" for path in paths]
+    with ExitStack() as stack:
+        yield [stack.enter_context(open(path, "wb")) for path in partial]
+    for made, path in zip(partial, paths):
+        os.replace(made, path)
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str) -> DataFrame:
@@ -156,24 +163,27 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str) -> DataFrame
     spark = docs.sparkSession
     target = local_path(folder)
     os.makedirs(target, exist_ok=True)
-    shards = shuffle_partitions(spark)
-    dtype = id_type(_vocabulary_size(tokenizer_file))
+    chars = docs.select(F.sum(F.length("text"))).first()[0] or 0
+    shards = max(shuffle_partitions(spark), -(-chars // SHARD_CHARS))
+    id_bytes = np.dtype(id_type(_vocabulary_size(tokenizer_file))).itemsize
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, sizes, names, shard = [], [0], [], None
-        for rows in batches:
-            if len(rows):
-                shard = int(rows["shard"].iloc[0])
-                ids += rows["ids"].tolist()
-                names.append(rows["doc_id"].to_numpy("<i8").tobytes())
-        if shard is None:
+        batches = (rows for rows in batches if len(rows))
+        first = next(batches, None)
+        if first is None:
             return
-        sizes += [len(x) // np.dtype(dtype).itemsize for x in ids]
-        offsets = np.cumsum(sizes, dtype="<i8")
-        put_array(os.path.join(target, f"{shard:06d}.ids"), ids)
-        put_array(os.path.join(target, f"{shard:06d}.offsets"), [offsets.tobytes()])
-        put_array(os.path.join(target, f"{shard:06d}.docs"), names)
-        yield pd.DataFrame({"shard": [shard], "n_docs": [len(ids)], "n_tokens": [int(offsets[-1])]})
+        shard = int(first["shard"].iloc[0])
+        n_docs, n_tokens = 0, 0
+        stem = os.path.join(target, f"{shard:06d}")
+        with new_files(stem + ".ids", stem + ".offsets", stem + ".docs") as (ids, offsets, names):
+            offsets.write(np.zeros(1, "<i8").tobytes())
+            for rows in chain([first], batches):
+                ids.writelines(rows["ids"])
+                ends = n_tokens + np.cumsum(rows["ids"].map(len).to_numpy("<i8") // id_bytes)
+                offsets.write(ends.astype("<i8").tobytes())
+                names.write(rows["doc_id"].to_numpy("<i8").tobytes())
+                n_docs, n_tokens = n_docs + len(rows), int(ends[-1])
+        yield pd.DataFrame({"shard": [shard], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
     rows = (with_shard(docs.select("doc_id", "text"), shards)
             .select("doc_id", "shard", encoded(F.col("text"), tokenizer_file).alias("ids"))

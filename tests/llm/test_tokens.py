@@ -63,3 +63,20 @@ def test_token_files_round_trip(spark, docs, tokenizers_dir, tmp_path):
         start += len(ids)
     assert [tuple(r) for r in found] == expected
     assert token_files.write_tokens(docs.limit(0), str(tmp_path / "none"), path).count() == 0
+
+
+def test_shards_follow_the_volume_and_are_written_in_batches(spark, docs, tokenizers_dir, tmp_path, monkeypatch):
+    path = token_files.default_tokenizer()
+    table = docs.unionByName(spark.range(1_000, 1_400).selectExpr("id AS doc_id", "repeat('some words ', int(id % 9)) AS text"),
+                             allowMissingColumns=True)
+    whole = token_files.write_tokens(table, str(tmp_path / "whole"), path)
+    expected = sorted(map(tuple, token_files.read_tokens(whole, str(tmp_path / "whole"), "<u2").collect()))
+    monkeypatch.setattr(token_files, "SHARD_CHARS", 2_000)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        shards = token_files.write_tokens(table, str(tmp_path / "small"), path)
+        assert shards.count() > whole.count()
+        assert sorted(map(tuple, token_files.read_tokens(shards, str(tmp_path / "small"), "<u2").collect())) == expected
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert not [name for name in os.listdir(tmp_path / "small") if name.count(".") > 1]
