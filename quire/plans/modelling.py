@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.codes import round_half_even
 from quire.operators import folds as fold_ops
-from quire.operators import metrics, target, tree, tuning
+from quire.operators import logistic, metrics, target, traits, tree, tuning
 from quire.operators.store import materialize
 from quire.plans.data import StudyData
 
@@ -203,3 +203,18 @@ def leakage_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("roc_auc_full") - F.col("roc_auc_restricted")).alias("roc_auc_drop"),
                     (F.col("balanced_accuracy_full") - F.col("balanced_accuracy_restricted"))
                     .alias("balanced_accuracy_drop"))
+
+
+def outcome_drivers(spark: SparkSession, folder: str, penalty: float = logistic.PENALTY) -> DataFrame:
+    """How much each attitude raises or lowers the odds of the outcome, all others held equal.
+
+    A logistic regression per study on the standardized traits of its labelled
+    rows; traits are scaled over all current rows.
+    """
+    d = StudyData(spark, folder)
+    names = [t.name for t in d.roles.traits]
+    oriented = traits.orient_scales(d.outcome, list(d.roles.traits), d.layout, [F.col("label")])
+    scaled = traits.standardize(traits.impute_median(oriented, names), names)
+    found = logistic.fit_by_group(scaled.filter("label is not null"), "study_id", "label", names, penalty)
+    return found.select("study_id", F.col("name").alias("trait"), "n_rows", "n_positive", "coefficient", "standard_error",
+                        F.exp("coefficient").alias("odds_ratio"))
