@@ -124,3 +124,31 @@ def selected_tree(cv: CrossValidation, by: list[str] = ("study_id",)) -> DataFra
                       "n_pos", "n_neg",
                       F.when(at_cut, None).otherwise(F.col("gain")).alias("gain"),
                       "probability", "conditions")
+
+
+def next_wave_metrics(rows: DataFrame, spec: tree.TreeSpec) -> DataFrame:
+    """Metrics of every wave's rows under a tree fitted on all earlier waves of the study.
+
+    ``rows`` has (study_id, submission_id, wave, label, feats).  One row per
+    study and wave that has earlier rows.  Scores are rounded to nine decimals,
+    so that equal shares worked out in different leaves count as ties.
+    """
+    by = ["study_id", "wave"]
+    waves = rows.select(*by).distinct()
+    first = waves.groupBy("study_id").agg(F.min("wave").alias("first"))
+    tested = materialize(waves.join(first, "study_id").filter("wave > first").drop("first"), "tested-waves")
+    seen = rows.withColumnRenamed("wave", "seen").join(tested, "study_id").filter("seen <= wave")
+    # Fold 1 is the tested wave, which its tree never sees.
+    split = materialize(seen.select(*by, "submission_id", "label", "feats",
+                                    F.when(F.col("seen") == F.col("wave"), 1).otherwise(2).alias("fold")), "waves-split")
+    trees = tree_table(tested, by, [spec.criterion], [spec.min_leaf], [1])
+    nodes = materialize(tree.fit_trees(split, trees, by, spec.max_depth), "wave-nodes")
+    held_out = split.filter("fold = 1").withColumn("tree_id", F.lit(0))
+    routed = tree.route(held_out, nodes, by, spec.max_depth).drop("feats")
+    scored = materialize(tree.leaf_scores(routed, nodes, by, spec.max_depth).select(
+        *by, "label", F.round("score", 9).alias("score")), "wave-scores")
+    sizes = split.groupBy(*by).agg(F.count_if(F.col("fold") == 2).alias("n_train"), F.count_if(F.col("fold") == 1).alias("n_test"))
+    return (sizes.join(metrics.roc_auc(scored, by), by)
+            .join(metrics.average_precision(scored, by).select(*by, "average_precision"), by)
+            .join(metrics.threshold_metrics(scored, by).select(*by, *metrics.METRICS), by)
+            .select(*by, "n_train", "n_test", "n_positive", *SEVEN))

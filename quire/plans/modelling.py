@@ -218,3 +218,11 @@ def outcome_drivers(spark: SparkSession, folder: str, penalty: float = logistic.
     found = logistic.fit_by_group(scaled.filter("label is not null"), "study_id", "label", names, penalty)
     return found.select("study_id", F.col("name").alias("trait"), "n_rows", "n_positive", "coefficient", "standard_error",
                         F.exp("coefficient").alias("odds_ratio"))
+
+
+def next_wave_validation(spark: SparkSession, folder: str, spec: tree.TreeSpec = DEFAULT_TREE) -> DataFrame:
+    """How well a study's tree, fitted on all earlier waves, predicts the outcome in the next one."""
+    d = StudyData(spark, folder)
+    waves = d.labelled.select("submission_id", F.col(d.layout.wave_col).alias("fold"))
+    rows = tuning.model_rows(d.supervised(), waves, list(d.roles.model_features)).withColumnRenamed("fold", "wave")
+    return tuning.next_wave_metrics(materialize(rows, "wave-rows", spread=True), spec)

@@ -111,3 +111,22 @@ def test_out_of_fold_scores_come_from_the_other_folds(folded):
         assert r["accuracy"] == pytest.approx(hits[key] / sizes[key])
     best = {r["study_id"]: r["accuracy_mean"] for r in cv.best.collect()}
     assert best[1] == pytest.approx(sum(hits[1, f] / sizes[1, f] for f in range(1, 6)) / 5)
+
+
+def test_each_wave_is_scored_by_a_tree_of_the_earlier_ones(spark, answers):
+    rows = [(study, i, (1, 2, 4)[i % 3], y, feats) for study, i, y, feats in answers]
+    rows += [(3, 9000 + i, 1 + i // 20, int(i >= 20), {"a": "1", "b": "1", "c": "1"}) for i in range(40)]  # one label in wave 1
+    rows += [(4, 9900, 1, 1, {"a": "1", "b": "1", "c": "1"})]  # a single wave
+    table = spark.createDataFrame(rows, "study_id long, submission_id long, wave int, label int, feats map<string,string>")
+    found = {(r["study_id"], r["wave"]): r for r in tuning.next_wave_metrics(table, tree.TreeSpec("gini", 2, 5)).collect()}
+    assert set(found) == {(1, 2), (1, 4), (2, 2), (2, 4), (3, 2)}
+    assert found[3, 2]["accuracy"] == 0 and found[3, 2]["roc_auc"] is None and found[3, 2]["n_positive"] == 20
+    for (study, wave), r in found.items():
+        if study == 3:
+            continue
+        nodes = plain_tree([(f, y) for s, _, w, y, f in rows if s == study and w < wave], "gini", 5, 2)
+        scored = [(round(leaf_probability(nodes, f).expected, 9), y) for s, _, w, y, f in rows if s == study and w == wave]
+        ranks = [(a > b) + (a == b) / 2 for a, y in scored if y for b, z in scored if not z]
+        assert (r["n_train"], r["n_test"]) == (sum(s == study and w < wave for s, _, w, _, _ in rows), len(scored))
+        assert r["roc_auc"] == pytest.approx(sum(ranks) / len(ranks))
+        assert r["accuracy"] == pytest.approx(sum((p > 0.5) == (y == 1) for p, y in scored) / len(scored))
