@@ -189,8 +189,8 @@ def secret_report(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """One row per document: counts of each fixed kind, a hash of those spans, and all spans."""
     found = scan(docs.select("doc_id", "text"), ratios).select("doc_id", "found")
     fixed = F.filter("found", lambda s: s["kind"] < 3)
-    count = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias("n_" + KINDS[k])
-             for k in range(3)]
+    kinds = F.transform("found", lambda s: s["kind"])
+    count = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias("n_" + KINDS[k]) for k in range(3)]
     return found.select("doc_id", *count, F.sha2(listed(fixed), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
 
