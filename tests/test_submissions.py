@@ -1,4 +1,4 @@
-"""How current answers are picked and their cells cleaned."""
+"""Current answers from a response table kept as one file or as many, and how cells are cleaned."""
 
 from __future__ import annotations
 
@@ -6,7 +6,19 @@ from pyspark.sql import functions as F
 
 from quire.functions.codes import NULL_TOKENS, WHITESPACE_CHARS, clean_cell, normalise_code
 from quire.operators.ingest import latest_per_key
-from quire.sources.tables import read_table
+from quire.plans import ingestion, outcome, streams
+from quire.sources.tables import read_table, table_path
+
+
+def test_streams_read_tables_of_many_files(spark, small, tmp_path):
+    for name in ("responses", "studies"):
+        read_table(spark, small, name).repartition(2).write.parquet(table_path(str(tmp_path), name))
+    for folder in (small, str(tmp_path)):
+        for streamed, whole in ((streams.stream_ingest_responses, ingestion.ingest_responses),
+                                (streams.streaming_target_summary, outcome.target_summary)):
+            found, expected = streamed(spark, folder), whole(spark, folder)
+            assert found.count() == expected.count() > 0
+            assert found.select(expected.columns).exceptAll(expected).isEmpty()
 
 
 def test_wide_rows_are_sorted_once(spark, small):
