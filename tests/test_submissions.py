@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quire.functions.codes import NULL_TOKENS, WHITESPACE_CHARS, clean_cell, normalise_code
+from quire.operators import ingest
 from quire.operators.ingest import latest_per_key
 from quire.plans import ingestion, outcome, streams
 from quire.sources.tables import read_table, table_path
@@ -28,6 +29,15 @@ def test_wide_rows_are_sorted_once(spark, small):
     assert "Window" in plan and planned.count("Sort [") == 1
 
 
+def test_large_deliveries_are_sorted_by_more_tasks(spark, small, monkeypatch):
+    raw = read_table(spark, small, "responses")
+    expected = latest_per_key(raw)
+    monkeypatch.setattr(ingest, "TASK_ROWS", 50)
+    latest = latest_per_key(raw)
+    assert latest.rdd.getNumPartitions() >= raw.count() / 50 > 8
+    assert latest.exceptAll(expected).isEmpty() and latest.count() == expected.count()
+
+
 def test_cells_are_cleaned_as_python_strips_them(spark):
     """Invented cells, with white space and signs in all places."""
     parts = ["", "4", "0", "~", "!", "é", "nan", "None", "a b", "x" * 30, "\x7f", "-", *NULL_TOKENS]
