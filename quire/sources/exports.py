@@ -11,6 +11,8 @@ from quire.functions.codes import clean_cell
 #: space is left to the cell cleaning, and cells may hold line breaks and be long.
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "maxCharsPerColumn": "-1",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
+#: Rows of a written file: cells may hold line breaks, so a file is always read by one task.
+FILE_ROWS = 200_000
 
 
 def read_coded_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -26,9 +28,10 @@ def read_coded_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a table as CSV files that ``read_coded_csv`` reads back cell by cell.
 
-    Timestamps carry six decimals.
+    Timestamps carry six decimals.  Large tables become more files, not larger ones.
     """
     cells = [F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS").alias(c) if kind.startswith("timestamp")
              else F.col(c).cast("string").alias(c) for c, kind in table.dtypes]
     options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "maxCharsPerColumn")}
-    table.select(*cells).write.options(**options, quoteAll="true", emptyValue="", nullValue="").csv(path)
+    table.select(*cells).write.options(**options, quoteAll="true", emptyValue="", nullValue="",
+                                       maxRecordsPerFile=FILE_ROWS).csv(path)
