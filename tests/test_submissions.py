@@ -9,6 +9,7 @@ from quire.operators import ingest
 from quire.operators.ingest import latest_per_key
 from quire.plans import ingestion, outcome, streams
 from quire.sources.tables import read_table, table_path
+from quire.streaming.ingest import stream_target_summary
 
 
 def test_streams_read_tables_of_many_files(spark, small, tmp_path):
@@ -22,6 +23,12 @@ def test_streams_read_tables_of_many_files(spark, small, tmp_path):
             assert found.select(expected.columns).exceptAll(expected).isEmpty()
 
 
+def test_summary_stream_reads_submissions_once(spark, small, tmp_path):
+    query = stream_target_summary(spark, small, read_table(spark, small, "studies"), str(tmp_path / "out"),
+                                  str(tmp_path / "checkpoint"), pattern="responses.parquet")
+    assert sum(p["numInputRows"] for p in query.recentProgress) == read_table(spark, small, "responses").count()
+
+
 def test_wide_rows_are_sorted_once(spark, small):
     latest = latest_per_key(read_table(spark, small, "responses"))
     plan = latest._jdf.queryExecution().sparkPlan().toString()
