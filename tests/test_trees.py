@@ -8,7 +8,7 @@ from math import log2
 
 import pytest
 
-from quire.operators import folds, tree, tuning
+from quire.operators import folds, metrics, tree, tuning
 
 
 def plain_tree(rows, criterion, min_leaf, max_depth):
@@ -130,3 +130,19 @@ def test_each_wave_is_scored_by_a_tree_of_the_earlier_ones(spark, answers):
         assert (r["n_train"], r["n_test"]) == (sum(s == study and w < wave for s, _, w, _, _ in rows), len(scored))
         assert r["roc_auc"] == pytest.approx(sum(ranks) / len(ranks))
         assert r["accuracy"] == pytest.approx(sum((p > 0.5) == (y == 1) for p, y in scored) / len(scored))
+
+
+def test_each_level_of_a_search_is_one_pass_over_the_rows(spark, folded, monkeypatch):
+    passes = []
+    count = tree._count_answers
+    monkeypatch.setattr(tree, "_count_answers", lambda *given: passes.append(1) or count(*given))
+    cv = tuning.cross_validate_grid(folded, tuning.Grid(depths=(1, 2), min_leaves=(5, 9)))
+    assert len(passes) == 2 and cv.fold_metrics.count() == 2 * 8 * 5
+
+
+def test_counted_rows_measure_like_single_ones(spark):
+    rows = [(1, s / 4, y) for s, y in ((0, 0), (0, 1), (1, 0), (3, 1), (3, 1), (3, 0), (4, 1))]
+    single = spark.createDataFrame(rows, "g int, score double, label int")
+    counted = spark.createDataFrame([(*r, n) for r, n in Counter(rows).items()], "g int, score double, label int, n long")
+    for measure in (metrics.roc_auc, metrics.average_precision, metrics.threshold_metrics):
+        assert measure(counted, ["g"], count="n").collect() == measure(single, ["g"]).collect()
