@@ -124,3 +124,14 @@ def test_profile_describes_the_three_clusters_of_the_sweep(spark, small):
     rows = s.t.profile_rows(s.assignments.filter("k = 3"))
     expected = clustering.K.cluster_profile(rows, clustering.PROFILE_RATES, clustering.PROFILE_MEANS).collect()
     assert sorted(clustering.kmeans_cluster_profile(spark, small).collect()) == sorted(expected)
+
+
+def test_tasks_meet_few_groups(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(i % 20, i, *map(float, rng.normal(size=2))) for i in range(2000)]
+    passes, add_up = [], K._cluster_sums
+    monkeypatch.setattr(K, "_cluster_sums", lambda pts, *given: passes.append(pts) or add_up(pts, *given))
+    K.kmeans(spark.createDataFrame(rows, "study_id long, submission_id long, x0 double, x1 double"), 2,
+                   K.KMeansSpec(ks=(2,), restarts=2))
+    met = passes[0].groupBy("study_id", F.input_file_name()).count()
+    assert met.count() < 20 + 8 and met.agg(F.sum("count")).first()[0] == 2000
